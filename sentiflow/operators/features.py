@@ -40,7 +40,10 @@ def stop_word_list(stop_words: DataFrame, list_name: str | None = "english") ->
 def with_terms(posts: DataFrame, stop_words: list[str] | None, text_col: str = "text") -> DataFrame:
     """Add ``terms``: cleaned, tokenized text without the given stop words."""
     tokens = T.tokenize(T.clean_text(F.col(text_col)))
-    return posts.withColumn("terms", T.remove_stopwords(tokens, stop_words or []))
+    # Never null, even where the optimizer evaluates pushed-down predicates
+    # on the hashed vector before the text's own null check.
+    terms = F.coalesce(T.remove_stopwords(tokens, stop_words or []), F.array().cast("array<string>"))
+    return posts.withColumn("terms", terms)
 
 
 def with_hashed_counts(df: DataFrame, terms_col: str = "terms", width: int = FEATURE_WIDTH) -> DataFrame:
