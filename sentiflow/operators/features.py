@@ -113,10 +113,14 @@ def apply_idf(df: DataFrame, idf: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
 
 
 def dense(idx="idx", val="val", width: int = FEATURE_WIDTH) -> Column:
-    """Dense ARRAY<DOUBLE> of ``width`` from sparse index and value arrays."""
-    m = F.map_from_arrays(F.col(idx) if isinstance(idx, str) else idx, F.col(val) if isinstance(val, str) else val)
+    """Dense ARRAY<DOUBLE> of ``width`` from sparse index and value arrays.
+
+    Each coordinate looks its bucket up in the row's short index array.
+    """
+    i = F.col(idx) if isinstance(idx, str) else idx
+    v = F.col(val) if isinstance(val, str) else val
     return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda j: F.coalesce(F.try_element_at(m, j), F.lit(0.0)))
+                       lambda j: F.coalesce(F.get(v, F.array_position(i, j).cast("int") - 1), F.lit(0.0)))
 
 
 def index_labels(posts: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
@@ -141,14 +145,14 @@ def minmax_scaled(df: DataFrame, keys=DEFAULT_KEYS, width: int = FEATURE_WIDTH)
              .select(*keys, "bucket",
                      F.when(F.col("used") < F.col("n"), F.lit(0.0)).otherwise(F.col("mn_used")).alias("mn"),
                      "mx"))
-    per_batch = stats.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket", F.struct("mn", "mx")))).alias("_mm"))
+    from sentiflow.operators.naive_bayes import dense_from_long
+    per_batch = (dense_from_long(stats, keys, "mn", "_mn", width)
+                 .join(dense_from_long(stats, keys, "mx", "_mx", width), list(keys)))
     xs = dense("idx", "tf", width)
 
     def scale(x, j):
-        mm = F.try_element_at(F.col("_mm"), j)
-        mn = F.coalesce(mm["mn"], F.lit(0.0))
-        mx = F.coalesce(mm["mx"], F.lit(0.0))
+        mn = F.get(F.col("_mn"), j)
+        mx = F.get(F.col("_mx"), j)
         return F.when(mx == mn, F.lit(0.5)).otherwise((x - mn) / (mx - mn))
 
     return (df.join(per_batch, list(keys), "left")

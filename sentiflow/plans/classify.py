@@ -77,8 +77,12 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features_for(spark, data_dir)
     assigned = km.assign_clusters(feats.where("is_train"), km.fit_minibatch_kmeans(feats))
     return assigned.select("batch_id", "row_id", "cluster",
-                           F.coalesce(F.try_element_at(F.map_from_arrays("idx", "val"), F.lit(0)), F.lit(0.0)).alias("x0"),
-                           F.coalesce(F.try_element_at(F.map_from_arrays("idx", "val"), F.lit(1)), F.lit(0.0)).alias("x1"))
+                           _coordinate(0).alias("x0"), _coordinate(1).alias("x1"))
+
+
+def _coordinate(j: int):
+    """A sparse row's feature value at bucket ``j`` (0 when absent)."""
+    return F.coalesce(F.get(F.col("val"), F.array_position("idx", j).cast("int") - 1), F.lit(0.0))
 
 
 def kmeans_batch_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
