@@ -92,12 +92,14 @@ def idf_vectors(df: DataFrame, keys=DEFAULT_KEYS, width: int = FEATURE_WIDTH) ->
 
     One small row per batch, built from two partially aggregated counts.
     """
+    from sentiflow.operators.naive_bayes import dense_from_long
+    keys = list(keys)
     n = batch_sizes(df, keys)
-    dfm = (document_frequency(df, keys)
-           .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bucket", "df"))).alias("_m")))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                      lambda j: F.log((F.col("n") + 1) / (F.coalesce(F.try_element_at("_m", j), F.lit(0)) + 1)))
-    return n.join(dfm, list(keys), "left").select(*keys, "n", vec.alias("idf"))
+    dfs = dense_from_long(document_frequency(df, keys), keys, "df", "_df", width, fill=0.0)
+    idf = F.zip_with("_df", F.array_repeat(F.col("n"), width), lambda d, m: F.log((m + 1) / (d + 1)))
+    return (n.join(dfs, keys, "left")
+            .withColumn("_df", F.coalesce("_df", F.array_repeat(F.lit(0.0), width)))
+            .select(*keys, "n", idf.alias("idf")))
 
 
 def apply_idf(df: DataFrame, idf: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:

@@ -13,10 +13,12 @@ batch is one task, which the exact sequential definition requires.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from sentiflow import FEATURE_WIDTH
 from sentiflow.operators.features import DEFAULT_KEYS
 from sentiflow.operators.naive_bayes import dot_sparse
 
+# The pass runs in executor Python workers: ship this module's code with the
+# task instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SGD_ALPHA = 1e-4
 SGD_T0 = 1000.0
 PA_C = 0.7

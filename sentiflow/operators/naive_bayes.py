@@ -19,17 +19,30 @@ ALPHA = 0.4
 
 def dense_from_long(long_df: DataFrame, group_cols, value_col: str, out_col: str,
                     width: int = FEATURE_WIDTH, fill: float = 0.0) -> DataFrame:
-    """Collapse (group, bucket, value) rows into one dense array per group (at most ``width`` entries each)."""
-    m = F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), F.col(value_col))))
-    return (long_df.groupBy(*group_cols).agg(m.alias("_m"))
-            .select(*group_cols, F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                                             lambda j: F.coalesce(F.try_element_at("_m", j), F.lit(fill)))
-                    .alias(out_col)))
+    """Collapse (group, bucket, value) rows into one dense array per group.
+
+    Each group is completed to all ``width`` buckets (an explode of the
+    bucket range, not a join with a bucket table), then its entries are
+    collected and sorted by bucket: no per-coordinate lookups.
+    """
+    group_cols = list(group_cols)
+    grid = (long_df.select(*group_cols).distinct()
+            .select(*group_cols, F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("bucket")))
+    vals = long_df.select(*group_cols, F.col("bucket").cast("int").alias("bucket"), F.col(value_col).alias("_v"))
+    entries = F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("_v", F.lit(fill)).alias("_v"))))
+    return (grid.join(vals, [*group_cols, "bucket"], "left")
+            .groupBy(*group_cols).agg(entries.alias("_e"))
+            .select(*group_cols, F.transform("_e", lambda e: e["_v"]).alias(out_col)))
 
 
 def theta_from_sums(sums, alpha: float = ALPHA, width: int = FEATURE_WIDTH):
-    total = F.aggregate(sums, F.lit(0.0), lambda a, s: a + s)
-    return F.transform(sums, lambda s: (s + alpha) / (total + F.lit(alpha * width)))
+    """(S_j + alpha) / (sum of S + alpha * width).
+
+    The denominator is evaluated once per row and paired with every element,
+    rather than re-summed inside the per-element function.
+    """
+    den = F.aggregate(sums, F.lit(0.0), lambda a, s: a + s) + F.lit(alpha * width)
+    return F.zip_with(sums, F.array_repeat(den, F.size(sums)), lambda s, d: (s + alpha) / d)
 
 
 def class_sums(train: DataFrame, keys=DEFAULT_KEYS, width: int = FEATURE_WIDTH) -> DataFrame:

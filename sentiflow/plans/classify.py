@@ -177,5 +177,5 @@ def train_idf_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, is_train, label, features: dense TF-IDF rows."""
-    return features_for(spark, data_dir).select("row_id", "batch_id", "is_train", "label",
+    return features_for(spark, data_dir, materialise=False).select("row_id", "batch_id", "is_train", "label",
                                                 dense("idx", "val").alias("features"))

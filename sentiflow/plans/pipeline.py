@@ -17,6 +17,7 @@ from sentiflow.operators import linear as lin
 from sentiflow.operators import naive_bayes as nb
 from sentiflow.operators.metrics import confusion_counts, scores_from_counts
 from sentiflow.operators.posts import valid_posts, with_split
+from sentiflow.session import cut_lineage
 from sentiflow.sources.tables import read_table
 
 MODEL_ORDER = ("sgd", "nb", "pa")
@@ -46,9 +47,17 @@ def post_features(tf_rows: DataFrame, keys=feat.DEFAULT_KEYS, idf_scope: str = "
     return feat.apply_idf(tf_rows, feat.idf_vectors(fit_rows, keys), keys)
 
 
-def features_for(spark: SparkSession, data_dir: str, idf_scope: str = "all") -> DataFrame:
+def features_for(spark: SparkSession, data_dir: str, idf_scope: str = "all",
+                 materialise: bool = True) -> DataFrame:
+    """Sparse TF-IDF rows of the valid posts, split marked.
+
+    Every learner and scorer reads these rows several times, so by default
+    they are written once to the shared checkpoint folder and read back,
+    instead of re-running de-duplication, tokenizing and IDF per consumer.
+    """
     stops = english_stop_words(spark, data_dir)
-    return post_features(term_counts(labelled_posts(spark, data_dir), stops), idf_scope=idf_scope)
+    feats = post_features(term_counts(labelled_posts(spark, data_dir), stops), idf_scope=idf_scope)
+    return cut_lineage(feats) if materialise else feats
 
 
 def all_predictions(feats: DataFrame, keys=feat.DEFAULT_KEYS,

@@ -22,7 +22,7 @@ def table_batch_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     the score table.
     """
     out_dir = out_dir or new_work_dir(spark, "table-batch-scores")
-    return train_score_save(features_for(spark, data_dir), out_dir).select(*SCORE_COLUMNS)
+    return train_score_save(features_for(spark, data_dir), out_dir, materialise=False).select(*SCORE_COLUMNS)
 
 
 def save_models(spark: SparkSession, data_dir: str, run_id: int = 0, out_dir: str | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, bucket, tf, value = tf x batch idf."""
-    feats = features_for(spark, data_dir)
+    feats = features_for(spark, data_dir, materialise=False)
     z = F.explode(F.arrays_zip(F.col("idx").alias("bucket"), F.col("tf").alias("tf"), F.col("val").alias("value")))
     return feats.select("row_id", "batch_id", z.alias("z")).select("row_id", "batch_id", "z.bucket", "z.tf", "z.value")
 
@@ -94,5 +94,5 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, is_train, label, features (dense 512-wide TF-IDF)."""
-    return features_for(spark, data_dir).select(
+    return features_for(spark, data_dir, materialise=False).select(
         "row_id", "batch_id", "is_train", "label", feat.dense("idx", "val").alias("features"))

@@ -20,8 +20,11 @@ full and rewrites the same partitions.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +41,10 @@ from sentiflow.session import cut_lineage, new_work_dir
 from sentiflow.sources.tables import read_stream_table
 from sentiflow.streaming.common import overwrite_partitions, path_exists, run
 
+# The pass runs in executor Python workers: ship this module's code with the
+# task instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEYS = ["batch_id"]
 
 
