@@ -96,3 +96,64 @@ def training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, is_train, label, features (dense 512-wide TF-IDF)."""
     return features_for(spark, data_dir, materialise=False).select(
         "row_id", "batch_id", "is_train", "label", feat.dense("idx", "val").alias("features"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs above whose result plain SQL can state; the tests compare against it.
+VALID_POSTS_SQL = """
+SELECT DISTINCT row_id, batch_id, label, text FROM tweet_posts
+WHERE label IN (0, 4) AND text IS NOT NULL
+"""
+
+DROP_INCOMPLETE_SQL = VALID_POSTS_SQL
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT row_id, batch_id,
+       (('0x' || substr(md5('3500:' || CAST(row_id AS VARCHAR)), 1, 8))::BIGINT % 100) < 80 AS is_train
+FROM ({VALID_POSTS_SQL})
+"""
+
+BATCH_INVENTORY_SQL = """
+WITH d AS (SELECT DISTINCT row_id, batch_id, label, text FROM tweet_posts),
+f AS (
+  SELECT batch_id, label,
+         coalesce(label IN (0, 4) AND text IS NOT NULL, false) AS valid,
+         (('0x' || substr(md5('3500:' || CAST(row_id AS VARCHAR)), 1, 8))::BIGINT % 100) < 80 AS tr
+  FROM d),
+g AS (
+  SELECT batch_id, count(*) AS n_rows,
+         count(*) FILTER (WHERE valid) AS n_valid,
+         count(*) FILTER (WHERE valid AND tr) AS n_train,
+         count(*) FILTER (WHERE valid AND NOT tr) AS n_test,
+         count(*) FILTER (WHERE valid AND tr AND label = 0) AS n_train_0,
+         count(*) FILTER (WHERE valid AND tr AND label = 4) AS n_train_4
+  FROM f GROUP BY batch_id)
+SELECT *, n_train > 0 AND n_test > 0 AS scored FROM g
+"""
+
+_MENTIONS = "regexp_replace({}, '@[A-Za-z0-9_]+', '', 'g')"
+_HASHES = "regexp_replace({}, '#', '', 'g')"
+_RT = "regexp_replace({}, 'RT', '', 'g')"
+_COLONS = "regexp_replace({}, ':', '', 'g')"
+_URLS = "regexp_replace({}, 'http[^ \\t\\n\\x0B\\f\\r]+', '', 'g')"
+
+
+def _strip_sql(pattern: str) -> str:
+    return f"SELECT row_id, {pattern.format('text')} AS text_out FROM ({VALID_POSTS_SQL})"
+
+
+STRIP_MENTIONS_SQL = _strip_sql(_MENTIONS)
+STRIP_HASH_SIGNS_SQL = _strip_sql(_HASHES)
+STRIP_RETWEET_MARKS_SQL = _strip_sql(_RT)
+STRIP_COLONS_SQL = _strip_sql(_COLONS)
+STRIP_URLS_SQL = _strip_sql(_URLS)
+CLEAN_TEXT_SQL = (f"SELECT row_id, {_URLS.format(_COLONS.format(_RT.format(_HASHES.format(_MENTIONS.format('text')))))}"
+                  f" AS clean FROM ({VALID_POSTS_SQL})")
+
+INDEX_LABELS_SQL = f"""
+WITH c AS (SELECT batch_id, label, count(*) AS n FROM ({VALID_POSTS_SQL}) GROUP BY batch_id, label)
+SELECT batch_id, label, n,
+       CAST(row_number() OVER (PARTITION BY batch_id ORDER BY n DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE)
+         AS label_index
+FROM c
+"""
