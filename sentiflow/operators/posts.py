@@ -11,13 +11,15 @@ from sentiflow import CLASSES
 def valid_posts(tweet_posts: DataFrame) -> DataFrame:
     """One row per distinct row_id with label 0 or 4 and non-null text.
 
-    Copies of a row_id are identical, so filtering before the de-duplicating
-    shuffle is safe and shrinks it; only four columns reach the shuffle.
+    Copies of a row_id are identical rows, so filtering before the
+    de-duplicating shuffle is safe and shrinks it, and ``distinct`` over the
+    four columns is a hash aggregate with map-side combining (keeping "any
+    row per row_id" would need a sort-based aggregate over the text).
     """
     return (tweet_posts
             .where(F.col("label").isin(*CLASSES) & F.col("text").isNotNull())
             .select("row_id", "batch_id", "label", "text")
-            .dropDuplicates(["row_id"]))
+            .distinct())
 
 
 def key_hash(seed: int, key: str = "row_id") -> Column:
@@ -51,7 +53,7 @@ def batch_inventory(tweet_posts: DataFrame) -> DataFrame:
     """
     valid = F.col("label").isin(*CLASSES) & F.col("text").isNotNull()
     rows = (tweet_posts.select("row_id", "batch_id", "label", "text")
-            .dropDuplicates(["row_id"])
+            .distinct()
             .select("batch_id", valid.alias("valid"), is_train().alias("train"), "label"))
     as_long = lambda cond: F.sum(F.when(cond, 1).otherwise(0)).cast("long")
     out = rows.groupBy("batch_id").agg(

@@ -51,13 +51,21 @@ def features_for(spark: SparkSession, data_dir: str, idf_scope: str = "all",
                  materialise: bool = True) -> DataFrame:
     """Sparse TF-IDF rows of the valid posts, split marked.
 
-    Every learner and scorer reads these rows several times, so by default
-    they are written once to the shared checkpoint folder and read back,
-    instead of re-running de-duplication, tokenizing and IDF per consumer.
+    The expensive part — scan, de-duplication, cleaning, tokenizing, hashing —
+    feeds the IDF fit and every learner and scorer, so by default its output
+    (sparse counts) is written once to the shared checkpoint folder, as is the
+    one-row-per-batch IDF table; consumers then only re-run the cheap join of
+    the two.
     """
     stops = english_stop_words(spark, data_dir)
-    feats = post_features(term_counts(labelled_posts(spark, data_dir), stops), idf_scope=idf_scope)
-    return cut_lineage(feats) if materialise else feats
+    tf = term_counts(labelled_posts(spark, data_dir), stops)
+    if materialise:
+        tf = cut_lineage(tf)
+    fit_rows = tf if idf_scope == "all" else tf.where("is_train")
+    idf = feat.idf_vectors(fit_rows)
+    if materialise:
+        idf = cut_lineage(idf)
+    return feat.apply_idf(tf, idf)
 
 
 def all_predictions(feats: DataFrame, keys=feat.DEFAULT_KEYS,

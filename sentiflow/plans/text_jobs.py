@@ -9,6 +9,7 @@ from sentiflow.functions import text as T
 from sentiflow.operators import features as feat
 from sentiflow.operators import posts as P
 from sentiflow.plans.pipeline import english_stop_words, features_for, labelled_posts, term_counts
+from sentiflow.session import cut_lineage
 from sentiflow.sources.tables import read_table
 
 
@@ -72,12 +73,12 @@ def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, bucket, df, idf over all valid posts of each batch."""
-    return feat.fit_idf(_counts(spark, data_dir))
+    return feat.fit_idf(cut_lineage(_counts(spark, data_dir)))
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, bucket, tf, value = tf x batch idf."""
-    feats = features_for(spark, data_dir, materialise=False)
+    feats = features_for(spark, data_dir)
     z = F.explode(F.arrays_zip(F.col("idx").alias("bucket"), F.col("tf").alias("tf"), F.col("val").alias("value")))
     return feats.select("row_id", "batch_id", z.alias("z")).select("row_id", "batch_id", "z.bucket", "z.tf", "z.value")
 
@@ -89,12 +90,12 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, scaled: per-batch min-max scaled dense raw counts."""
-    return feat.minmax_scaled(_counts(spark, data_dir))
+    return feat.minmax_scaled(cut_lineage(_counts(spark, data_dir)))
 
 
 def training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id, batch_id, is_train, label, features (dense 512-wide TF-IDF)."""
-    return features_for(spark, data_dir, materialise=False).select(
+    return features_for(spark, data_dir).select(
         "row_id", "batch_id", "is_train", "label", feat.dense("idx", "val").alias("features"))
 
 
