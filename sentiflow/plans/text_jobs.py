@@ -32,6 +32,23 @@ def batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.batch_inventory(read_table(spark, data_dir, "tweet_posts"))
 
 
+def author_batch_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: valid posts, the most active author, its posts and share of the batch.
+
+    A batch dominated by one account (a bot or a campaign) trains models on
+    one voice; this report shows where that happens before scores are read.
+    Ties between authors go to the smaller name.
+    """
+    rows = (read_table(spark, data_dir, "tweet_posts")
+            .where(F.col("label").isin(0, 4) & F.col("text").isNotNull())
+            .select("row_id", "batch_id", "author").distinct())
+    per_author = rows.groupBy("batch_id", "author").agg(F.count("*").alias("n"))
+    top = F.min_by(F.struct("author", "n"), F.struct(-F.col("n"), F.col("author")))
+    out = per_author.groupBy("batch_id").agg(F.sum("n").alias("n_valid"), top.alias("_t"))
+    return out.select("batch_id", "n_valid", F.col("_t.author").alias("top_author"),
+                      F.col("_t.n").alias("top_posts"), (F.col("_t.n") / F.col("n_valid")).alias("top_share"))
+
+
 def _text_step(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return _posts(spark, data_dir).select("row_id", fn(F.col("text")).alias("text_out"))

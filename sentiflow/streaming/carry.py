@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentiflow import FEATURE_WIDTH
+from sentiflow import CLASSES, FEATURE_WIDTH
 from sentiflow.operators import features as feat
 from sentiflow.operators import kmeans as km
 from sentiflow.operators import linear as lin
@@ -48,20 +48,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KEYS = ["batch_id"]
 
 
-def _frozen_idf(spark: SparkSession, tf_rows: DataFrame, out_dir: str) -> DataFrame:
-    """The first batch's IDF (one row), fitted and saved on first use."""
+def _frozen_idf(spark: SparkSession, tf_rows: DataFrame, out_dir: str) -> list[float]:
+    """The first batch's IDF (512 numbers), fitted and saved on first use."""
     path = f"{out_dir}/idf"
     if not path_exists(spark, path):
         first = tf_rows.agg(F.min("batch_id").alias("batch_id"))
         fit_rows = tf_rows.join(first, "batch_id", "left_semi")
         feat.idf_vectors(fit_rows, KEYS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("idf")
+    return list(spark.read.parquet(path).first().idf)
 
 
-def _with_frozen_idf(tf_rows: DataFrame, idf: DataFrame) -> DataFrame:
-    weighted = F.zip_with("idx", "tf", lambda i, t: t * F.get(F.col("_idf"), i))
-    return (tf_rows.join(idf.select(F.col("idf").alias("_idf")), how="cross")
-            .withColumn("val", weighted).drop("_idf"))
+def _with_frozen_idf(tf_rows: DataFrame, idf: list[float]) -> DataFrame:
+    """Weight counts by a fixed IDF vector, carried in the plan as a literal array."""
+    frozen = F.array(*[F.lit(float(v)) for v in idf])
+    return tf_rows.withColumn("val", F.zip_with("idx", "tf", lambda i, t: t * F.get(frozen, i)))
 
 
 def _learned_up_to(spark: SparkSession, out_dir: str):
@@ -78,9 +78,8 @@ def cumulative_nb(feats: DataFrame, previous: DataFrame | None) -> DataFrame:
     trigger has batches.
     """
     per_batch = nb.class_sums(feats.where("is_train"), KEYS)
-    batches = feats.select("batch_id").distinct()
-    classes = per_batch.select("label").distinct()
-    grid = batches.join(classes, how="cross")
+    grid = (feats.select("batch_id").distinct()
+            .select("batch_id", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("label")))
     long = (grid.join(per_batch, ["batch_id", "label"], "left")
             .select("batch_id", "label", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                     F.posexplode(F.coalesce("sums", F.array_repeat(F.lit(0.0), FEATURE_WIDTH))).alias("bucket", "s")))

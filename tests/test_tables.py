@@ -76,3 +76,22 @@ def test_latest_models_usable(spark, small_dir):
     assert loaded.where(F.size("weights") != 512).count() == 0
     merged = saved.merge_naive_bayes_models(spark, small_dir).collect()
     assert all(abs(sum(r.theta) - 1) < 1e-9 for r in merged)
+
+
+def test_author_batch_share_brute_force(spark, mid_dir):
+    from collections import Counter
+    import os
+    import pyarrow.parquet as pq
+    t = pq.read_table(os.path.join(mid_dir, "tweet_posts.parquet")).to_pylist()
+    seen = {}
+    for r in t:
+        if r["label"] in (0, 4) and r["text"] is not None:
+            seen[r["row_id"]] = (r["batch_id"], r["author"])
+    per_batch = {}
+    for b, a in seen.values():
+        per_batch.setdefault(b, Counter())[a] += 1
+    got = {r.batch_id: r for r in text_jobs.author_batch_share(spark, mid_dir).collect()}
+    assert set(got) == set(per_batch)
+    for b, c in per_batch.items():
+        best = min(c.items(), key=lambda kv: (-kv[1], kv[0]))
+        assert (got[b].top_author, got[b].top_posts, got[b].n_valid) == (best[0], best[1], sum(c.values()))
