@@ -18,8 +18,9 @@ from sentiflow.session import cut_lineage
 
 
 def _overwrite(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_cols))
+    """Replace the written partitions only; a batch's few output rows land in one file."""
+    writer = (df.repartition(*partition_cols).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols))
     getattr(writer, fmt)(path)
 
 

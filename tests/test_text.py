@@ -60,3 +60,13 @@ def test_remove_stopwords_keeps_order_repeats_and_empty(spark):
     df = spark.createDataFrame([(["", "not", "good", "this", "good", "rt", "don't"],)], "t array<string>")
     out = df.select(T.remove_stopwords("t", ["not", "this", "Don't"]).alias("k")).first().k
     assert out == ["", "good", "good", "rt"]
+
+
+def test_tokenize_matches_mllib_tokenizer_on_posts(spark, mid_dir):
+    import os
+    from pyspark.ml.feature import Tokenizer
+    posts = spark.read.parquet(os.path.join(mid_dir, "tweet_posts.parquet")).where("text IS NOT NULL")
+    clean = posts.select("row_id", T.clean_text("text").alias("c"))
+    ours = clean.withColumn("ours", T.tokenize("c"))
+    both = Tokenizer(inputCol="c", outputCol="theirs").transform(ours)
+    assert both.where(~F.expr("ours <=> theirs")).count() == 0
