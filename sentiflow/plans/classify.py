@@ -9,12 +9,11 @@ from sentiflow.functions.text import clean_text as clean_col
 from sentiflow.operators import kmeans as km
 from sentiflow.operators import linear as lin
 from sentiflow.operators import naive_bayes as nb
-from sentiflow.operators.features import dense
 from sentiflow.operators.metrics import confusion_counts as count_pairs
 from sentiflow.operators.metrics import scores_from_counts
-from sentiflow.functions.scores import format_score
 from sentiflow.plans.pipeline import (all_predictions, batch_scores, features_for, labelled_posts,
                                       nine_scores)
+from sentiflow.plans.score_job import score_log_lines
 
 _KEYS = ["batch_id"]
 
@@ -139,12 +138,6 @@ def nine_score_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return nine_scores(table_scores(spark, data_dir))
 
 
-def score_log_lines(record: DataFrame, keys=("batch_id",)) -> DataFrame:
-    """keys, line: the nine values of a record joined by single spaces."""
-    cols = [c for c in record.columns if c not in keys]
-    return record.select(*keys, F.concat_ws(" ", *[format_score(F.col(c)) for c in cols]).alias("line"))
-
-
 def write_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, line: one score-log line per batch."""
     return score_log_lines(nine_score_record(spark, data_dir))
@@ -173,9 +166,3 @@ def nb_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_idf_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the table job's scores, with IDF fitted on training posts only."""
     return table_scores(spark, data_dir, idf_scope="train")
-
-
-def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """row_id, batch_id, is_train, label, features: dense TF-IDF rows."""
-    return features_for(spark, data_dir).select("row_id", "batch_id", "is_train", "label",
-                                                dense("idx", "val").alias("features"))

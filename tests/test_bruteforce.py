@@ -43,7 +43,7 @@ def _u(row_id):
     return (h + 0.5) / 2 ** 32
 
 
-def _kmeans_reference(rows):
+def _kmeans_by_definition(rows):
     out = {}
     for b in sorted({r[0] for r in rows}):
         train = sorted((r for r in rows if r[0] == b and r[3]), key=lambda r: r[1])
@@ -67,7 +67,7 @@ def _kmeans_reference(rows):
 def test_kmeans_matches_definition(spark):
     rows = _gen(11)
     got = km.fit_minibatch_kmeans(spark.createDataFrame(rows, SCHEMA), width=WIDTH).collect()
-    want = _kmeans_reference(rows)
+    want = _kmeans_by_definition(rows)
     assert {r.batch_id for r in got} == set(want)
     for r in got:
         n, centre = want[r.batch_id][r.cluster]
@@ -75,7 +75,7 @@ def test_kmeans_matches_definition(spark):
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(r.centroid, centre))
 
 
-def _linear_reference(rows):
+def _linear_by_definition(rows):
     out = {}
     for b in sorted({r[0] for r in rows}):
         train = sorted((r for r in rows if r[0] == b and r[3]), key=lambda r: r[1])
@@ -101,7 +101,7 @@ def _linear_reference(rows):
 def test_linear_matches_definition(spark):
     rows = _gen(5)
     got = lin.fit_linear(spark.createDataFrame(rows, SCHEMA).repartition(3), width=WIDTH).collect()
-    want = _linear_reference(rows)
+    want = _linear_by_definition(rows)
     assert {(r.batch_id, r.model) for r in got} == set(want)
     for r in got:
         n, bias, w = want[(r.batch_id, r.model)]
