@@ -7,6 +7,7 @@ from sentiflow.plans import reports
 
 
 def test_score_field_parsing(spark):
+    # Score lines made up for the test, with stray words and "nan".
     lines = ["0.5 0.75 0.6", " 0.5\t0.75  x ", "nan 1 2", "", "1e-3 2"]
     df = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
     got = [tuple(r) for r in df.select(score_field("line", 1), score_field("line", 3)).orderBy(F.lit(1)).collect()]
@@ -17,6 +18,7 @@ def test_score_field_parsing(spark):
 
 
 def test_parse_lines_rejects(spark):
+    # Made-up log lines, two of them deliberately broken.
     lines = [(1, "a", 1, "0.5 0.75 0.6 0.515 0.76 0.61 0.625 0.8 0.65"), (2, "a", 2, "0.5 nan 0.6"),
              (3, "a", 3, "oops"), (4, "a", 4, "0.1 0.2 0.3")]
     df = spark.createDataFrame(lines, "line_id long, log_name string, line_no long, line string")
