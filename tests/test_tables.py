@@ -95,3 +95,16 @@ def test_author_batch_share_brute_force(spark, mid_dir):
     for b, c in per_batch.items():
         best = min(c.items(), key=lambda kv: (-kv[1], kv[0]))
         assert (got[b].top_author, got[b].top_posts, got[b].n_valid) == (best[0], best[1], sum(c.values()))
+
+
+def test_scores_do_not_depend_on_partitioning(spark, small_dir):
+    def run(parts):
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            rows = classify.table_scores(spark, small_dir).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+    assert run(3) == run(11)
