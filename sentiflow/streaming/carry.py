@@ -277,4 +277,5 @@ def update_models(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return spark.createDataFrame([], "batch_id bigint, model string, n_train bigint, n_test bigint, "
                                          "accuracy double, f1 double, precision double, "
                                          "f1_swapped double, precision_swapped double")
-    return scores.select(*cols)
+    # As for fresh per-batch models, a batch without training posts of its own has no scores.
+    return scores.where(F.col("n_train") > 0).select(*cols)
