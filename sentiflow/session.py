@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep stream checkpoints, model tables and lineage cuts there, so the
     folder must be visible to every executor (a distributed file system on a
-    cluster).  The setting is read from the session and never invented here.
+    cluster).  The setting is read from the session.  Only a single-machine
+    session (master ``local``) without the setting gets a scratch folder of
+    its own; anywhere else a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="sentiflow-checkpoints-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -56,6 +63,7 @@ def cut_lineage(df):
     checkpoint survives the loss of the executors that computed it.
     """
     spark = df.sparkSession
+    root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
