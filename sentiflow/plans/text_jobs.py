@@ -175,3 +175,28 @@ SELECT batch_id, label, n,
          AS label_index
 FROM c
 """
+
+_WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+
+TOKENIZE_SQL = f"""
+WITH c AS (SELECT row_id,
+                  -- U+0130 lower-cases to 'i' + U+0307 under Unicode's full mapping
+                  lower(replace({_URLS.format(_COLONS.format(_RT.format(_HASHES.format(_MENTIONS.format('text')))))},
+                                '\u0130', 'i\u0307')) AS l
+           FROM ({VALID_POSTS_SQL})),
+r AS (SELECT row_id, l, regexp_replace(l, '{_WS_CLASS}+$', '') AS t FROM c)
+SELECT row_id,
+       CASE WHEN l = '' THEN ['']
+            WHEN t = '' THEN CAST([] AS VARCHAR[])
+            ELSE regexp_split_to_array(t, '{_WS_CLASS}') END AS tokens
+FROM r
+"""
+
+REMOVE_STOPWORDS_SQL = f"""
+WITH t AS ({TOKENIZE_SQL}),
+s AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name = 'english'),
+u AS (SELECT row_id, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS i FROM t),
+k AS (SELECT u.row_id, list(u.tok ORDER BY u.i) AS kept
+      FROM u LEFT JOIN s ON u.tok = s.w WHERE s.w IS NULL GROUP BY u.row_id)
+SELECT t.row_id, coalesce(k.kept, CAST([] AS VARCHAR[])) AS kept FROM t LEFT JOIN k USING (row_id)
+"""
