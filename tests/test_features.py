@@ -52,3 +52,40 @@ def test_apply_idf_sparse_and_dense(spark):
     r = feats.where("row_id = 1").select(feat.dense("idx", "val", 3).alias("d")).first().d
     assert [round(v, 6) for v in r] == [0.575364, 0.0, 0.0]
     assert feats.where(F.size("val") != F.size("idx")).count() == 0
+
+
+def _murmur3_bucket(term: str, width: int = 512, seed: int = 42) -> int:
+    """Standard MurmurHash3 x86 32-bit of the UTF-8 bytes; non-negative remainder of the signed value."""
+    data = term.encode("utf-8")
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    rotl = lambda x, r: ((x << r) | (x >> (32 - r))) & mask
+    h = seed
+    body = len(data) - len(data) % 4
+    for i in range(0, body, 4):
+        k = rotl((int.from_bytes(data[i:i + 4], "little") * c1) & mask, 15) * c2 & mask
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & mask
+    tail = data[body:]
+    if tail:
+        k = rotl((int.from_bytes(tail, "little") * c1) & mask, 15) * c2 & mask
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    signed = h - (1 << 32) if h & 0x80000000 else h
+    return signed % width
+
+
+def test_hashed_tf_matches_plain_murmur3(spark, mid_dir):
+    from collections import Counter
+    from sentiflow.plans import text_jobs
+    kept = {r.row_id: r.kept for r in text_jobs.remove_stopwords(spark, mid_dir).collect()}
+    got = {}
+    for r in text_jobs.hashed_tf(spark, mid_dir).collect():
+        got.setdefault(r.row_id, {})[r.bucket] = r.tf
+    assert all(_murmur3_bucket(t) == b for t, b in BUCKETS.items())
+    for row_id, terms in kept.items():
+        want = {b: float(n) for b, n in Counter(_murmur3_bucket(t) for t in terms).items()}
+        assert got.get(row_id, {}) == want
