@@ -13,6 +13,7 @@ from sentiflow.operators.metrics import confusion_counts as count_pairs
 from sentiflow.operators.metrics import scores_from_counts
 from sentiflow.plans.pipeline import (all_predictions, batch_scores, features_for, labelled_posts,
                                       nine_scores)
+from sentiflow.plans import text_jobs
 from sentiflow.plans.score_job import score_log_lines
 
 _KEYS = ["batch_id"]
@@ -166,3 +167,49 @@ def nb_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_idf_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the table job's scores, with IDF fitted on training posts only."""
     return table_scores(spark, data_dir, idf_scope="train")
+
+
+# Reference SQL (DuckDB dialect) for the naive Bayes jobs, built on the
+# feature SQL of the text jobs.
+_SPLIT = ("(('0x' || substr(md5('3500:' || CAST(row_id AS VARCHAR)), 1, 8))::BIGINT % 100) < 80")
+
+FIT_NAIVE_BAYES_SQL = f"""
+WITH f AS ({text_jobs.TFIDF_FEATURES_SQL}),
+tr AS (SELECT row_id, batch_id, label FROM ({text_jobs.VALID_POSTS_SQL}) WHERE {_SPLIT}),
+cnt AS (SELECT batch_id, label, count(*) AS n_rows FROM tr GROUP BY batch_id, label),
+tot AS (SELECT batch_id, sum(n_rows) AS n FROM cnt GROUP BY batch_id),
+s AS (SELECT tr.batch_id, tr.label, f.bucket, sum(f.value) AS s
+      FROM f JOIN tr ON f.row_id = tr.row_id GROUP BY tr.batch_id, tr.label, f.bucket),
+g AS (SELECT c.batch_id, c.label, b.bucket, coalesce(s.s, 0) AS s
+      FROM cnt c CROSS JOIN range(512) AS b(bucket)
+      LEFT JOIN s ON s.batch_id = c.batch_id AND s.label = c.label AND s.bucket = b.bucket),
+th AS (SELECT batch_id, label, list(s ORDER BY bucket) AS sums FROM g GROUP BY batch_id, label)
+SELECT c.batch_id, c.label, c.n_rows, c.n_rows / t.n AS prior,
+       list_transform(th.sums, lambda x: (x + 0.4) / (list_sum(th.sums) + 0.4 * 512)) AS theta
+FROM cnt c JOIN tot t ON c.batch_id = t.batch_id JOIN th ON th.batch_id = c.batch_id AND th.label = c.label
+"""
+
+PREDICT_NAIVE_BAYES_SQL = f"""
+WITH f AS ({text_jobs.TFIDF_FEATURES_SQL}),
+m AS ({FIT_NAIVE_BAYES_SQL}),
+lt AS (SELECT batch_id, label, unnest(theta) AS t, generate_subscripts(theta, 1) - 1 AS bucket FROM m),
+te AS (SELECT row_id, batch_id, label FROM ({text_jobs.VALID_POSTS_SQL})
+       WHERE NOT ({_SPLIT}) AND batch_id IN (SELECT batch_id FROM m)),
+sc AS (SELECT te.row_id, te.batch_id, te.label, m.label AS cls,
+              ln(m.prior) + coalesce(sum(f.value * ln(lt.t)), 0) AS score
+       FROM te JOIN m ON te.batch_id = m.batch_id
+       LEFT JOIN f ON f.row_id = te.row_id
+       LEFT JOIN lt ON lt.batch_id = te.batch_id AND lt.label = m.label AND lt.bucket = f.bucket
+       GROUP BY te.row_id, te.batch_id, te.label, m.label, m.prior)
+SELECT batch_id, row_id, label,
+       CASE WHEN max(score) FILTER (WHERE cls = 4) > max(score) FILTER (WHERE cls = 0)
+              OR max(score) FILTER (WHERE cls = 0) IS NULL THEN 4 ELSE 0 END AS prediction
+FROM sc GROUP BY batch_id, row_id, label
+"""
+
+NB_HOLDOUT_ACCURACY_SQL = f"""
+WITH p AS ({PREDICT_NAIVE_BAYES_SQL}),
+tr AS (SELECT batch_id, count(*) AS n_train FROM ({text_jobs.VALID_POSTS_SQL}) WHERE {_SPLIT} GROUP BY batch_id)
+SELECT p.batch_id, tr.n_train, count(*) AS n_test, avg(CASE WHEN p.prediction = p.label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM p JOIN tr ON p.batch_id = tr.batch_id GROUP BY p.batch_id, tr.n_train
+"""

@@ -200,3 +200,65 @@ k AS (SELECT u.row_id, list(u.tok ORDER BY u.i) AS kept
       FROM u LEFT JOIN s ON u.tok = s.w WHERE s.w IS NULL GROUP BY u.row_id)
 SELECT t.row_id, coalesce(k.kept, CAST([] AS VARCHAR[])) AS kept FROM t LEFT JOIN k USING (row_id)
 """
+
+
+# MurmurHash3 (x86, 32-bit, seed 42) of a term's UTF-8 bytes in DuckDB SQL,
+# mapped to a bucket as the non-negative remainder of the signed hash mod 512.
+# Words are read little-endian from the hex text of the bytes; the zero-padded
+# tail word is always mixed, which changes nothing when the tail is empty.
+_M32 = 4294967295
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & {_M32})"
+
+
+def _mix_k(k: str) -> str:
+    return f"(({_rotl(f'(({k}) * 3432918353) & {_M32}', 15)} * 461845907) & {_M32})"
+
+
+def _mix_h(h: str, k: str) -> str:
+    return f"(({_rotl(f'xor({h}, {k})', 13)} * 5 + 3864292196) & {_M32})"
+
+
+def _fmix(h: str, shift: int, mult: int | None) -> str:
+    x = f"xor({h}, ({h}) >> {shift})"
+    return x if mult is None else f"(({x}) * {mult}) & {_M32}"
+
+
+def murmur_bucket_sql(term: str, width: int = 512) -> str:
+    hexed = f"(hex(encode({term})) || '00000000')"
+    n = f"octet_length(encode({term}))"
+    word = ("CAST('0x' || substr({h}, i * 8 + 7, 2) || substr({h}, i * 8 + 5, 2)"
+            " || substr({h}, i * 8 + 3, 2) || substr({h}, i * 8 + 1, 2) AS UBIGINT)").format(h=hexed)
+    words = f"list_transform(range(0, {n} // 4 + 1), lambda i: {word})"
+    body = (f"list_reduce(list_prepend(CAST(42 AS UBIGINT), "
+            f"list_transform({words}[1:{n} // 4], lambda k: {_mix_k('k')})), lambda h, k: {_mix_h('h', 'k')})")
+    h = f"xor(xor({body}, {_mix_k(f'{words}[{n} // 4 + 1]')}), CAST({n} AS UBIGINT))"
+    h = _fmix(_fmix(_fmix(h, 16, 2246822507), 13, 3266489909), 16, None)
+    signed = f"(CASE WHEN ({h}) >= 2147483648 THEN CAST({h} AS BIGINT) - 4294967296 ELSE CAST({h} AS BIGINT) END)"
+    return f"CAST((({signed} % {width}) + {width}) % {width} AS INTEGER)"
+
+
+HASHED_TF_SQL = f"""
+WITH k AS ({REMOVE_STOPWORDS_SQL}),
+v AS ({VALID_POSTS_SQL}),
+u AS (SELECT row_id, unnest(kept) AS term FROM k),
+h AS (SELECT term, {murmur_bucket_sql('term')} AS bucket FROM (SELECT DISTINCT term FROM u))
+SELECT u.row_id, v.batch_id, h.bucket, CAST(count(*) AS DOUBLE) AS tf
+FROM u JOIN h ON u.term = h.term JOIN v ON u.row_id = v.row_id
+GROUP BY u.row_id, v.batch_id, h.bucket
+"""
+
+FIT_IDF_SQL = f"""
+WITH t AS ({HASHED_TF_SQL}),
+n AS (SELECT batch_id, count(*) AS n FROM ({VALID_POSTS_SQL}) GROUP BY batch_id),
+d AS (SELECT batch_id, bucket, count(*) AS df FROM t GROUP BY batch_id, bucket)
+SELECT d.batch_id, d.bucket, d.df, ln((n.n + 1) / (d.df + 1)) AS idf FROM d JOIN n ON d.batch_id = n.batch_id
+"""
+
+TFIDF_FEATURES_SQL = f"""
+WITH t AS ({HASHED_TF_SQL}), i AS ({FIT_IDF_SQL})
+SELECT t.row_id, t.batch_id, t.bucket, t.tf, t.tf * i.idf AS value
+FROM t JOIN i ON t.batch_id = i.batch_id AND t.bucket = i.bucket
+"""
