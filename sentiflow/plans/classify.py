@@ -213,3 +213,58 @@ tr AS (SELECT batch_id, count(*) AS n_train FROM ({text_jobs.VALID_POSTS_SQL}) W
 SELECT p.batch_id, tr.n_train, count(*) AS n_test, avg(CASE WHEN p.prediction = p.label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM p JOIN tr ON p.batch_id = tr.batch_id GROUP BY p.batch_id, tr.n_train
 """
+
+
+def _sq_dist_sql(a: str, b: str) -> str:
+    return f"list_sum(list_transform(range(1, 513), lambda i: ({a}[i] - {b}[i]) * ({a}[i] - {b}[i])))"
+
+
+_DENSE_POSTS_SQL = f"""
+f AS ({text_jobs.TFIDF_FEATURES_SQL}),
+vp AS (SELECT row_id, batch_id, label, {_SPLIT} AS is_train FROM ({text_jobs.VALID_POSTS_SQL})),
+g AS (SELECT vp.row_id, vp.batch_id, vp.label, vp.is_train, b.bucket, coalesce(f.value, 0) AS x
+      FROM vp CROSS JOIN range(512) AS b(bucket)
+      LEFT JOIN f ON f.row_id = vp.row_id AND f.bucket = b.bucket),
+x AS (SELECT row_id, batch_id, label, is_train, list(x ORDER BY bucket) AS v
+      FROM g GROUP BY row_id, batch_id, label, is_train)"""
+
+_KMEANS_CTES = f"""{_DENSE_POSTS_SQL},
+u AS (SELECT row_id, batch_id, v,
+             (CAST('0x' || substr(md5('100:' || CAST(row_id AS VARCHAR)), 1, 8) AS UBIGINT) + 0.5) / 4294967296 AS u
+      FROM x WHERE is_train),
+s0 AS (SELECT batch_id, arg_min(v, (u, row_id)) AS s0 FROM u GROUP BY batch_id),
+dd AS (SELECT u.*, s0.s0, {_sq_dist_sql('u.v', 's0.s0')} AS d2 FROM u JOIN s0 ON u.batch_id = s0.batch_id),
+s1 AS (SELECT batch_id, arg_min(v, (-ln(u) / d2, row_id)) AS s1 FROM dd WHERE d2 > 0 GROUP BY batch_id),
+a AS (SELECT dd.row_id, dd.batch_id, dd.v,
+             CASE WHEN {_sq_dist_sql('dd.v', 's1.s1')} < {_sq_dist_sql('dd.v', 'dd.s0')} THEN 1 ELSE 0 END AS cluster
+      FROM dd JOIN s1 ON dd.batch_id = s1.batch_id),
+el AS (SELECT batch_id, cluster, i, sum(xv) AS s
+       FROM (SELECT batch_id, cluster, unnest(v) AS xv, generate_subscripts(v, 1) AS i FROM a)
+       GROUP BY batch_id, cluster, i),
+cn AS (SELECT batch_id, cluster, count(*) AS n_rows FROM a GROUP BY batch_id, cluster),
+km AS (SELECT el.batch_id, el.cluster, cn.n_rows, list(el.s / cn.n_rows ORDER BY el.i) AS centroid
+       FROM el JOIN cn ON el.batch_id = cn.batch_id AND el.cluster = cn.cluster
+       GROUP BY el.batch_id, el.cluster, cn.n_rows),
+pair AS (SELECT batch_id, max(centroid) FILTER (WHERE cluster = 0) AS c0,
+                max(centroid) FILTER (WHERE cluster = 1) AS c1 FROM km GROUP BY batch_id),
+near AS (SELECT x.row_id, x.batch_id, x.label, x.is_train, x.v,
+                CASE WHEN {_sq_dist_sql('x.v', 'pair.c1')} < {_sq_dist_sql('x.v', 'pair.c0')} THEN 1 ELSE 0 END AS cluster
+         FROM x JOIN pair ON x.batch_id = pair.batch_id)"""
+
+FIT_MINIBATCH_KMEANS_SQL = f"WITH {_KMEANS_CTES}\nSELECT batch_id, cluster, n_rows, centroid FROM km"
+
+CENTROID_TABLE_SQL = (f"WITH {_KMEANS_CTES}\nSELECT batch_id, cluster, CAST(generate_subscripts(centroid, 1) - 1 AS INTEGER)"
+                      " AS bucket, unnest(centroid) AS value FROM km")
+
+ASSIGN_CLUSTERS_SQL = f"WITH {_KMEANS_CTES}\nSELECT batch_id, row_id, cluster FROM near WHERE NOT is_train"
+
+CLUSTER_MEMBERS_SQL = (f"WITH {_KMEANS_CTES}\nSELECT batch_id, row_id, cluster, v[1] AS x0, v[2] AS x1"
+                       " FROM near WHERE is_train")
+
+KMEANS_BATCH_CLUSTERS_SQL = f"""WITH {_KMEANS_CTES},
+t AS (SELECT batch_id, cluster, count(*) AS n_test, count(*) FILTER (WHERE label = 4) AS n_test_4
+      FROM near WHERE NOT is_train GROUP BY batch_id, cluster)
+SELECT km.batch_id, km.cluster, km.n_rows AS n_train, coalesce(t.n_test, 0) AS n_test,
+       coalesce(t.n_test_4, 0) AS n_test_4
+FROM km LEFT JOIN t ON km.batch_id = t.batch_id AND km.cluster = t.cluster
+"""
