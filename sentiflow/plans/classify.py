@@ -268,3 +268,10 @@ SELECT km.batch_id, km.cluster, km.n_rows AS n_train, coalesce(t.n_test, 0) AS n
        coalesce(t.n_test_4, 0) AS n_test_4
 FROM km LEFT JOIN t ON km.batch_id = t.batch_id AND km.cluster = t.cluster
 """
+
+TRAINING_COLUMNS_SQL = f"WITH {_DENSE_POSTS_SQL}\nSELECT row_id, batch_id, is_train, label, v AS features FROM x"
+
+PREDICTION_TABLE_SQL = f"""
+WITH p AS ({PREDICT_NAIVE_BAYES_SQL}), c AS ({text_jobs.CLEAN_TEXT_SQL})
+SELECT p.batch_id, p.row_id, c.clean AS text, p.label, p.prediction FROM p JOIN c ON p.row_id = c.row_id
+"""

@@ -262,3 +262,16 @@ WITH t AS ({HASHED_TF_SQL}), i AS ({FIT_IDF_SQL})
 SELECT t.row_id, t.batch_id, t.bucket, t.tf, t.tf * i.idf AS value
 FROM t JOIN i ON t.batch_id = i.batch_id AND t.bucket = i.bucket
 """
+
+MINMAX_SCALE_SQL = f"""
+WITH t AS ({HASHED_TF_SQL}),
+vp AS ({VALID_POSTS_SQL}),
+g AS (SELECT vp.row_id, vp.batch_id, b.bucket, coalesce(t.tf, 0) AS x
+      FROM vp CROSS JOIN range(512) AS b(bucket)
+      LEFT JOIN t ON t.row_id = vp.row_id AND t.bucket = b.bucket),
+mm AS (SELECT batch_id, bucket, min(x) AS mn, max(x) AS mx FROM g GROUP BY batch_id, bucket)
+SELECT g.row_id, g.batch_id,
+       list(CASE WHEN mm.mx = mm.mn THEN 0.5 ELSE (g.x - mm.mn) / (mm.mx - mm.mn) END ORDER BY g.bucket) AS scaled
+FROM g JOIN mm ON g.batch_id = mm.batch_id AND g.bucket = mm.bucket
+GROUP BY g.row_id, g.batch_id
+"""
