@@ -178,30 +178,40 @@ FROM c
 
 _WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
-TOKENIZE_SQL = f"""
-WITH c AS (SELECT row_id,
+def tokens_sql(source: str, key: str = "row_id") -> str:
+    """SQL giving (key, tokens) of the cleaned, lower-cased text of ``source``."""
+    clean = _URLS.format(_COLONS.format(_RT.format(_HASHES.format(_MENTIONS.format('text')))))
+    return f"""
+WITH c AS (SELECT {key},
                   -- U+0130 lower-cases to 'i' + U+0307 under Unicode's full mapping
-                  lower(replace({_URLS.format(_COLONS.format(_RT.format(_HASHES.format(_MENTIONS.format('text')))))},
-                                '\u0130', 'i\u0307')) AS l
-           FROM ({VALID_POSTS_SQL})),
-r AS (SELECT row_id, l, regexp_replace(l, '{_WS_CLASS}+$', '') AS t FROM c)
-SELECT row_id,
+                  lower(replace({clean}, '\u0130', 'i\u0307')) AS l
+           FROM ({source})),
+r AS (SELECT {key}, l, regexp_replace(l, '{_WS_CLASS}+$', '') AS t FROM c)
+SELECT {key},
        CASE WHEN l = '' THEN ['']
             WHEN t = '' THEN CAST([] AS VARCHAR[])
             ELSE regexp_split_to_array(t, '{_WS_CLASS}') END AS tokens
 FROM r
 """
 
-REMOVE_STOPWORDS_SQL = f"""
-WITH t AS ({TOKENIZE_SQL}),
+
+def kept_sql(source: str, key: str = "row_id") -> str:
+    """SQL giving (key, kept): tokens without the 'english' stop words, order and repeats kept."""
+    return f"""
+WITH t AS ({tokens_sql(source, key)}),
 s AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE list_name = 'english'),
-u AS (SELECT row_id, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS i FROM t),
-k AS (SELECT u.row_id, list(u.tok ORDER BY u.i) AS kept
-      FROM u LEFT JOIN s ON u.tok = s.w WHERE s.w IS NULL GROUP BY u.row_id)
-SELECT t.row_id, coalesce(k.kept, CAST([] AS VARCHAR[])) AS kept FROM t LEFT JOIN k USING (row_id)
+u AS (SELECT {key}, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS i FROM t),
+k AS (SELECT u.{key}, list(u.tok ORDER BY u.i) AS kept
+      FROM u LEFT JOIN s ON u.tok = s.w WHERE s.w IS NULL GROUP BY u.{key})
+SELECT t.{key}, coalesce(k.kept, CAST([] AS VARCHAR[])) AS kept FROM t LEFT JOIN k USING ({key})
 """
 
 
+TOKENIZE_SQL = tokens_sql(VALID_POSTS_SQL)
+
+REMOVE_STOPWORDS_SQL = kept_sql(VALID_POSTS_SQL)
+
+
 # MurmurHash3 (x86, 32-bit, seed 42) of a term's UTF-8 bytes in DuckDB SQL,
 # mapped to a bucket as the non-negative remainder of the signed hash mod 512.
 # Words are read little-endian from the hex text of the bytes; the zero-padded
@@ -240,14 +250,20 @@ def murmur_bucket_sql(term: str, width: int = 512) -> str:
     return f"CAST((({signed} % {width}) + {width}) % {width} AS INTEGER)"
 
 
-HASHED_TF_SQL = f"""
-WITH k AS ({REMOVE_STOPWORDS_SQL}),
-v AS ({VALID_POSTS_SQL}),
-u AS (SELECT row_id, unnest(kept) AS term FROM k),
+def term_counts_sql(source: str, key: str = "row_id") -> str:
+    """SQL giving (key, bucket, tf) for the kept terms of ``source``."""
+    return f"""
+WITH k AS ({kept_sql(source, key)}),
+u AS (SELECT {key}, unnest(kept) AS term FROM k),
 h AS (SELECT term, {murmur_bucket_sql('term')} AS bucket FROM (SELECT DISTINCT term FROM u))
-SELECT u.row_id, v.batch_id, h.bucket, CAST(count(*) AS DOUBLE) AS tf
-FROM u JOIN h ON u.term = h.term JOIN v ON u.row_id = v.row_id
-GROUP BY u.row_id, v.batch_id, h.bucket
+SELECT u.{key}, h.bucket, CAST(count(*) AS DOUBLE) AS tf
+FROM u JOIN h ON u.term = h.term GROUP BY u.{key}, h.bucket
+"""
+
+
+HASHED_TF_SQL = f"""
+WITH c AS ({term_counts_sql(VALID_POSTS_SQL)}), v AS ({VALID_POSTS_SQL})
+SELECT c.row_id, v.batch_id, c.bucket, c.tf FROM c JOIN v ON c.row_id = v.row_id
 """
 
 FIT_IDF_SQL = f"""
@@ -275,3 +291,11 @@ SELECT g.row_id, g.batch_id,
 FROM g JOIN mm ON g.batch_id = mm.batch_id AND g.bucket = mm.bucket
 GROUP BY g.row_id, g.batch_id
 """
+
+AUTHOR_BATCH_SHARE_SQL = """
+WITH r AS (SELECT DISTINCT row_id, batch_id, author FROM tweet_posts WHERE label IN (0, 4) AND text IS NOT NULL),
+a AS (SELECT batch_id, author, count(*) AS n FROM r GROUP BY batch_id, author),
+t AS (SELECT batch_id, sum(n) AS n_valid, arg_min(author, (-n, author)) AS top_author, max(n) AS top_posts
+      FROM a GROUP BY batch_id)
+SELECT batch_id, CAST(n_valid AS BIGINT) AS n_valid, top_author, top_posts, top_posts / n_valid AS top_share FROM t
+"""
