@@ -33,6 +33,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SGD_ALPHA = 1e-4
 SGD_T0 = 1000.0
 PA_C = 0.7
+MAX_MARGIN = 700.0
+
+
+def sparse_dot(w: np.ndarray, idx: np.ndarray, val: np.ndarray) -> float:
+    """w . x summed one term at a time in bucket order, so the result never
+    depends on how a vector library groups the additions."""
+    total = 0.0
+    for i, v in zip(idx.tolist(), val.tolist()):
+        total += float(w[i]) * v
+    return total
 
 
 class LinearState:
@@ -55,20 +65,17 @@ class LinearState:
         self.n_rows += 1
         # SGD, logistic loss, L2 with the "optimal" schedule.
         eta = 1.0 / (SGD_ALPHA * (SGD_T0 + self.sgd_t))
-        z = y * (float(self.sgd_w[idx] @ val) + self.sgd_b)
-        if z > 0:
-            e = math.exp(-z)
-            u = eta * y * e / (1.0 + e)
-        else:
-            u = eta * y / (1.0 + math.exp(z))
+        z = y * (sparse_dot(self.sgd_w, idx, val) + self.sgd_b)
+        # exp(z) overflows past z ~ 709; beyond MAX_MARGIN the step is below 1e-300 and taken as 0.
+        u = 0.0 if z > MAX_MARGIN else eta * y / (1.0 + math.exp(z))
         self.sgd_w *= 1.0 - SGD_ALPHA * eta
         self.sgd_w[idx] += u * val
         self.sgd_b += u
         self.sgd_t += 1
         # PA-I; an all-zero row carries no direction and is skipped.
-        sq = float(val @ val)
+        sq = sparse_dot(val, np.arange(len(val)), val)
         if sq > 0.0:
-            loss = max(0.0, 1.0 - y * (float(self.pa_w[idx] @ val) + self.pa_b))
+            loss = max(0.0, 1.0 - y * (sparse_dot(self.pa_w, idx, val) + self.pa_b))
             tau = min(PA_C, loss / sq)
             self.pa_w[idx] += tau * y * val
             self.pa_b += tau * y

@@ -275,3 +275,99 @@ PREDICTION_TABLE_SQL = f"""
 WITH p AS ({PREDICT_NAIVE_BAYES_SQL}), c AS ({text_jobs.CLEAN_TEXT_SQL})
 SELECT p.batch_id, p.row_id, c.clean AS text, p.label, p.prediction FROM p JOIN c ON p.row_id = c.row_id
 """
+
+
+# Reference SQL for the one-pass linear learners: a recursive CTE visits each
+# batch's training posts in row_id order, one step per post, carrying both
+# models' 512 weights and bias.
+_LINEAR_CTES = f"""{_DENSE_POSTS_SQL},
+tr AS (SELECT batch_id, row_id, CASE WHEN label = 4 THEN 1.0 ELSE -1.0 END AS y, v,
+              row_number() OVER (PARTITION BY batch_id ORDER BY row_id) AS t FROM x WHERE is_train),
+nt AS (SELECT batch_id, count(*) AS n FROM tr GROUP BY batch_id),
+step AS (
+  SELECT batch_id, CAST(0 AS BIGINT) AS t, list_transform(range(512), lambda i: CAST(0 AS DOUBLE)) AS w,
+         CAST(0 AS DOUBLE) AS b, list_transform(range(512), lambda i: CAST(0 AS DOUBLE)) AS wp,
+         CAST(0 AS DOUBLE) AS bp
+  FROM nt
+  UNION ALL
+  SELECT batch_id, t,
+         list_transform(range(1, 513), lambda i: (1 - 0.0001 * eta) * w[i] + u * v[i]) AS w, b + u AS b,
+         list_transform(range(1, 513), lambda i: wp[i] + (tau * y) * v[i]) AS wp, bp + tau * y AS bp
+  FROM (SELECT *, CASE WHEN y * m > 700 THEN 0.0 ELSE eta * y / (1 + exp(y * m)) END AS u,
+               CASE WHEN sq > 0 THEN least(0.7, greatest(0.0, 1 - y * mp) / sq) ELSE 0.0 END AS tau
+        FROM (SELECT s.batch_id, s.t + 1 AS t, s.w, s.b, s.wp, s.bp, tr.v, tr.y,
+                     1.0 / (0.0001 * (1000 + s.t)) AS eta,
+                     list_inner_product(s.w, tr.v) + s.b AS m,
+                     list_inner_product(s.wp, tr.v) + s.bp AS mp,
+                     list_inner_product(tr.v, tr.v) AS sq
+              FROM step s JOIN tr ON tr.batch_id = s.batch_id AND tr.t = s.t + 1))
+),
+lin AS (SELECT step.batch_id, nt.n, step.b, step.w, step.bp, step.wp
+        FROM step JOIN nt ON step.batch_id = nt.batch_id AND step.t = nt.n)"""
+
+FIT_PASSIVE_AGGRESSIVE_SQL = (f"WITH RECURSIVE {_LINEAR_CTES}\n"
+                              "SELECT batch_id, n AS n_rows, bp AS bias, wp AS weights FROM lin")
+
+_LINEAR_PREDICTIONS = f"""
+lp AS (SELECT x.batch_id, x.row_id, 'sgd' AS model, x.label,
+              CASE WHEN list_inner_product(lin.w, x.v) + lin.b > 0 THEN 4 ELSE 0 END AS prediction
+       FROM x JOIN lin ON x.batch_id = lin.batch_id WHERE NOT x.is_train
+       UNION ALL
+       SELECT x.batch_id, x.row_id, 'pa', x.label,
+              CASE WHEN list_inner_product(lin.wp, x.v) + lin.bp > 0 THEN 4 ELSE 0 END
+       FROM x JOIN lin ON x.batch_id = lin.batch_id WHERE NOT x.is_train)"""
+
+PREDICT_LINEAR_SQL = (f"WITH RECURSIVE {_LINEAR_CTES},{_LINEAR_PREDICTIONS}\n"
+                      "SELECT batch_id, row_id, model, label, prediction FROM lp")
+
+_ALL_PREDICTIONS = f"""{_LINEAR_PREDICTIONS},
+nbp AS ({PREDICT_NAIVE_BAYES_SQL}),
+preds AS (SELECT batch_id, row_id, model, label, prediction FROM lp
+          UNION ALL SELECT batch_id, row_id, 'nb', label, prediction FROM nbp),
+cc AS (SELECT batch_id, model, label, prediction, count(*) AS n FROM preds
+       GROUP BY batch_id, model, label, prediction),
+ag AS (SELECT batch_id, model, CAST(sum(n) AS DOUBLE) AS nt,
+              CAST(coalesce(sum(n) FILTER (WHERE label = prediction), 0) AS DOUBLE) AS hits,
+              CAST(coalesce(sum(n) FILTER (WHERE label = 0), 0) AS DOUBLE) AS t0,
+              CAST(coalesce(sum(n) FILTER (WHERE prediction = 0), 0) AS DOUBLE) AS p0,
+              CAST(coalesce(sum(n) FILTER (WHERE label = 0 AND prediction = 0), 0) AS DOUBLE) AS h0,
+              CAST(coalesce(sum(n) FILTER (WHERE label = 4), 0) AS DOUBLE) AS t4,
+              CAST(coalesce(sum(n) FILTER (WHERE prediction = 4), 0) AS DOUBLE) AS p4,
+              CAST(coalesce(sum(n) FILTER (WHERE label = 4 AND prediction = 4), 0) AS DOUBLE) AS h4
+       FROM cc GROUP BY batch_id, model),
+sc AS (SELECT batch_id, model, CAST(nt AS BIGINT) AS n_test,
+              CASE WHEN nt = 0 THEN 0 ELSE hits / nt END AS accuracy,
+              (CASE WHEN nt = 0 THEN 0 ELSE t0 / nt END) * (CASE WHEN t0 + p0 = 0 THEN 0 ELSE 2 * h0 / (t0 + p0) END)
+            + (CASE WHEN nt = 0 THEN 0 ELSE t4 / nt END) * (CASE WHEN t4 + p4 = 0 THEN 0 ELSE 2 * h4 / (t4 + p4) END) AS f1,
+              (CASE WHEN nt = 0 THEN 0 ELSE t0 / nt END) * (CASE WHEN p0 = 0 THEN 0 ELSE h0 / p0 END)
+            + (CASE WHEN nt = 0 THEN 0 ELSE t4 / nt END) * (CASE WHEN p4 = 0 THEN 0 ELSE h4 / p4 END) AS precision,
+              (CASE WHEN nt = 0 THEN 0 ELSE p0 / nt END) * (CASE WHEN t0 + p0 = 0 THEN 0 ELSE 2 * h0 / (t0 + p0) END)
+            + (CASE WHEN nt = 0 THEN 0 ELSE p4 / nt END) * (CASE WHEN t4 + p4 = 0 THEN 0 ELSE 2 * h4 / (t4 + p4) END)
+              AS f1_swapped,
+              (CASE WHEN nt = 0 THEN 0 ELSE p0 / nt END) * (CASE WHEN t0 = 0 THEN 0 ELSE h0 / t0 END)
+            + (CASE WHEN nt = 0 THEN 0 ELSE p4 / nt END) * (CASE WHEN t4 = 0 THEN 0 ELSE h4 / t4 END)
+              AS precision_swapped
+       FROM ag),
+ntr AS (SELECT batch_id, count(*) AS n_train FROM x WHERE is_train GROUP BY batch_id),
+nine AS (SELECT batch_id,
+                {", ".join(f"round_even(max({metric}) FILTER (WHERE model = '{m}') * 1000, 0) / 1000 AS {short}_{m}"
+                           for metric, short in (("accuracy", "acc"), ("f1_swapped", "f1"),
+                                                 ("precision_swapped", "prec"))
+                           for m in ("sgd", "nb", "pa"))}
+         FROM sc GROUP BY batch_id)"""
+
+_WITH_ALL = f"WITH RECURSIVE {_LINEAR_CTES},{_ALL_PREDICTIONS}\n"
+
+CONFUSION_COUNTS_SQL = _WITH_ALL + "SELECT batch_id, model, label, prediction, n FROM cc"
+ACCURACY_PER_BATCH_SQL = _WITH_ALL + "SELECT batch_id, model, n_test, accuracy FROM sc"
+WEIGHTED_F1_SQL = _WITH_ALL + "SELECT batch_id, model, f1, f1_swapped FROM sc"
+WEIGHTED_PRECISION_SQL = _WITH_ALL + "SELECT batch_id, model, precision, precision_swapped FROM sc"
+TABLE_BATCH_SCORES_SQL = _WITH_ALL + """SELECT sc.batch_id, sc.model, ntr.n_train, sc.n_test, sc.accuracy, sc.f1,
+       sc.precision, sc.f1_swapped, sc.precision_swapped
+FROM sc JOIN ntr ON sc.batch_id = ntr.batch_id"""
+NINE_SCORE_RECORD_SQL = _WITH_ALL + """SELECT batch_id, acc_sgd, acc_nb, acc_pa, f1_sgd, f1_nb, f1_pa, prec_sgd, prec_nb, prec_pa
+FROM nine WHERE acc_sgd IS NOT NULL AND acc_nb IS NOT NULL AND acc_pa IS NOT NULL"""
+WRITE_SCORE_LOG_SQL = _WITH_ALL + """SELECT batch_id, concat_ws(' ', CAST(acc_sgd AS VARCHAR), CAST(acc_nb AS VARCHAR),
+       CAST(acc_pa AS VARCHAR), CAST(f1_sgd AS VARCHAR), CAST(f1_nb AS VARCHAR), CAST(f1_pa AS VARCHAR),
+       CAST(prec_sgd AS VARCHAR), CAST(prec_nb AS VARCHAR), CAST(prec_pa AS VARCHAR)) AS line
+FROM nine WHERE acc_sgd IS NOT NULL AND acc_nb IS NOT NULL AND acc_pa IS NOT NULL"""
