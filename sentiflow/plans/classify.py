@@ -371,3 +371,17 @@ WRITE_SCORE_LOG_SQL = _WITH_ALL + """SELECT batch_id, concat_ws(' ', CAST(acc_sg
        CAST(acc_pa AS VARCHAR), CAST(f1_sgd AS VARCHAR), CAST(f1_nb AS VARCHAR), CAST(f1_pa AS VARCHAR),
        CAST(prec_sgd AS VARCHAR), CAST(prec_nb AS VARCHAR), CAST(prec_pa AS VARCHAR)) AS line
 FROM nine WHERE acc_sgd IS NOT NULL AND acc_nb IS NOT NULL AND acc_pa IS NOT NULL"""
+
+# IDF fitted on training posts only; buckets no training post uses get ln(n + 1).
+TRAIN_IDF_FEATURES_SQL = f"""
+WITH t AS ({text_jobs.HASHED_TF_SQL}),
+tr AS (SELECT row_id, batch_id FROM ({text_jobs.VALID_POSTS_SQL}) WHERE {_SPLIT}),
+n AS (SELECT batch_id, count(*) AS n FROM tr GROUP BY batch_id),
+d AS (SELECT t.batch_id, t.bucket, count(*) AS df FROM t JOIN tr ON t.row_id = tr.row_id
+      GROUP BY t.batch_id, t.bucket)
+SELECT t.row_id, t.batch_id, t.bucket, t.tf, t.tf * ln((n.n + 1) / (coalesce(d.df, 0) + 1)) AS value
+FROM t JOIN n ON t.batch_id = n.batch_id LEFT JOIN d ON d.batch_id = t.batch_id AND d.bucket = t.bucket
+"""
+
+# The same scores over those features: every use of the batch TF-IDF is swapped.
+TRAIN_IDF_BATCH_SCORES_SQL = TABLE_BATCH_SCORES_SQL.replace(text_jobs.TFIDF_FEATURES_SQL, TRAIN_IDF_FEATURES_SQL)
