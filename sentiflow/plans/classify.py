@@ -320,11 +320,8 @@ lp AS (SELECT x.batch_id, x.row_id, 'sgd' AS model, x.label,
 PREDICT_LINEAR_SQL = (f"WITH RECURSIVE {_LINEAR_CTES},{_LINEAR_PREDICTIONS}\n"
                       "SELECT batch_id, row_id, model, label, prediction FROM lp")
 
-_ALL_PREDICTIONS = f"""{_LINEAR_PREDICTIONS},
-nbp AS ({PREDICT_NAIVE_BAYES_SQL}),
-preds AS (SELECT batch_id, row_id, model, label, prediction FROM lp
-          UNION ALL SELECT batch_id, row_id, 'nb', label, prediction FROM nbp),
-cc AS (SELECT batch_id, model, label, prediction, count(*) AS n FROM preds
+# Scores per batch and model from a CTE `preds` (batch_id, row_id, model, label, prediction).
+_METRIC_CTES = """cc AS (SELECT batch_id, model, label, prediction, count(*) AS n FROM preds
        GROUP BY batch_id, model, label, prediction),
 ag AS (SELECT batch_id, model, CAST(sum(n) AS DOUBLE) AS nt,
               CAST(coalesce(sum(n) FILTER (WHERE label = prediction), 0) AS DOUBLE) AS hits,
@@ -347,7 +344,13 @@ sc AS (SELECT batch_id, model, CAST(nt AS BIGINT) AS n_test,
               (CASE WHEN nt = 0 THEN 0 ELSE p0 / nt END) * (CASE WHEN t0 = 0 THEN 0 ELSE h0 / t0 END)
             + (CASE WHEN nt = 0 THEN 0 ELSE p4 / nt END) * (CASE WHEN t4 = 0 THEN 0 ELSE h4 / t4 END)
               AS precision_swapped
-       FROM ag),
+       FROM ag)"""
+
+_ALL_PREDICTIONS = f"""{_LINEAR_PREDICTIONS},
+nbp AS ({PREDICT_NAIVE_BAYES_SQL}),
+preds AS (SELECT batch_id, row_id, model, label, prediction FROM lp
+          UNION ALL SELECT batch_id, row_id, 'nb', label, prediction FROM nbp),
+{_METRIC_CTES},
 ntr AS (SELECT batch_id, count(*) AS n_train FROM x WHERE is_train GROUP BY batch_id),
 nine AS (SELECT batch_id,
                 {", ".join(f"round_even(max({metric}) FILTER (WHERE model = '{m}') * 1000, 0) / 1000 AS {short}_{m}"

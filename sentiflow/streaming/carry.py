@@ -298,20 +298,20 @@ cnt AS (SELECT batch_id, label, count(*) AS c FROM vp WHERE is_train GROUP BY ba
 s AS (SELECT vp.batch_id, vp.label, f.bucket, sum(f.value) AS s
       FROM f JOIN vp ON f.row_id = vp.row_id WHERE vp.is_train GROUP BY vp.batch_id, vp.label, f.bucket),
 bs AS (SELECT DISTINCT batch_id FROM vp),
-cc AS (SELECT bs.batch_id, cnt.label, sum(cnt.c) AS n_rows
+cum_n AS (SELECT bs.batch_id, cnt.label, sum(cnt.c) AS n_rows
        FROM bs JOIN cnt ON cnt.batch_id <= bs.batch_id GROUP BY bs.batch_id, cnt.label),
 cs AS (SELECT bs.batch_id, s.label, s.bucket, sum(s.s) AS s
        FROM bs JOIN s ON s.batch_id <= bs.batch_id GROUP BY bs.batch_id, s.label, s.bucket),
-g AS (SELECT cc.batch_id, cc.label, cc.n_rows, b.bucket, coalesce(cs.s, 0) AS s
-      FROM cc CROSS JOIN range(512) AS b(bucket)
-      LEFT JOIN cs ON cs.batch_id = cc.batch_id AND cs.label = cc.label AND cs.bucket = b.bucket),
+g AS (SELECT cum_n.batch_id, cum_n.label, cum_n.n_rows, b.bucket, coalesce(cs.s, 0) AS s
+      FROM cum_n CROSS JOIN range(512) AS b(bucket)
+      LEFT JOIN cs ON cs.batch_id = cum_n.batch_id AND cs.label = cum_n.label AND cs.bucket = b.bucket),
 tot AS (SELECT batch_id, label, n_rows, sum(s) AS total FROM g GROUP BY batch_id, label, n_rows),
 m AS (SELECT tot.batch_id, tot.label, tot.n_rows / sum(tot.n_rows) OVER (PARTITION BY tot.batch_id) AS prior,
              tot.total FROM tot),
 lt AS (SELECT g.batch_id, g.label, g.bucket, ln((g.s + 0.4) / (tot.total + 0.4 * 512)) AS lt
        FROM g JOIN tot ON g.batch_id = tot.batch_id AND g.label = tot.label),
 te AS (SELECT row_id, batch_id, label FROM vp WHERE NOT is_train),
-sc AS (SELECT te.row_id, te.batch_id, te.label, m.label AS cls,
+nbsc AS (SELECT te.row_id, te.batch_id, te.label, m.label AS cls,
               ln(m.prior) + coalesce(sum(f.value * lt.lt), 0) AS score
        FROM te JOIN m ON te.batch_id = m.batch_id
        LEFT JOIN f ON f.row_id = te.row_id
@@ -320,8 +320,8 @@ sc AS (SELECT te.row_id, te.batch_id, te.label, m.label AS cls,
 pr AS (SELECT batch_id, row_id, label,
               CASE WHEN max(score) FILTER (WHERE cls = 4) > max(score) FILTER (WHERE cls = 0)
                      OR max(score) FILTER (WHERE cls = 0) IS NULL THEN 4 ELSE 0 END AS prediction
-       FROM sc GROUP BY batch_id, row_id, label),
-nt AS (SELECT batch_id, CAST(sum(n_rows) AS BIGINT) AS n_train_total FROM cc GROUP BY batch_id)
+       FROM nbsc GROUP BY batch_id, row_id, label),
+nt AS (SELECT batch_id, CAST(sum(n_rows) AS BIGINT) AS n_train_total FROM cum_n GROUP BY batch_id)
 SELECT pr.batch_id, nt.n_train_total, count(*) AS n_test,
        avg(CASE WHEN pr.prediction = pr.label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM pr JOIN nt ON pr.batch_id = nt.batch_id GROUP BY pr.batch_id, nt.n_train_total
