@@ -21,22 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.counting import Counts
-from sentiflow.llm.hashing import prefix_sums, substring_hashes
 from sentiflow.llm.tables import byte_views, groups_of_bytes, id_remainder, read
+from sentiflow.llm.words import END, MARGIN, START, joined, word_keys
 from sentiflow.session import cut_lineage
 
 FOLDS, HELD_OUT_FOLD = 10, 0
-DEPTH = 3  # bytes of context
+DEPTH = MARGIN  # bytes of context
 WORD_SMOOTHING = 0.1
 # Words whose counts every task holds; those of rarer words are joined.
 FREQUENT_WORDS = 500_000
 
-END, START = 0xFF, 0xFE  # bytes that UTF-8 never uses: after a text, and before it
-LOWER_CASE = np.arange(256, dtype=np.uint8)
-LOWER_CASE[65:91] += 32
-IS_BLANK = np.zeros(256, bool)
-IS_BLANK[[9, 10, 11, 12, 13, 32, END, START]] = True
-
 
 def _context_classes() -> np.ndarray:
     """The 32 classes of bytes that contexts tell apart: 26 letters, blanks, digits, marks, and three beyond ASCII."""
@@ -54,14 +48,6 @@ CLASSES, N_CLASSES = _context_classes(), 32
 N_CONTEXTS = N_CLASSES**DEPTH
 
 
-def joined(views: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased texts in one buffer, each between start marks and an end mark, and where each begins."""
-    lead, end = np.full(DEPTH, START, np.uint8), np.full(1, END, np.uint8)
-    data = np.concatenate([part for view in views for part in (lead, view, end)])
-    sizes = np.array([len(view) + DEPTH + 1 for view in views])
-    return LOWER_CASE[data], np.cumsum(sizes) - sizes
-
-
 def byte_events(data: np.ndarray) -> np.ndarray:
     """For each byte a code of its context and itself; start marks get the code of their own place."""
     classes = CLASSES[data]
@@ -71,14 +57,6 @@ def byte_events(data: np.ndarray) -> np.ndarray:
     return codes * 256 + data
 
 
-def word_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of each word, and where it begins."""
-    blank = IS_BLANK[data]
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1  # the buffer begins and ends with marks
-    starts, ends = edges[::2], edges[1::2]
-    return substring_hashes(prefix_sums(data), starts, ends).view(np.int64), starts
-
-
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {"byte": Counts(), "word": Counts()}
     for batch in batches:
