@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.hashing import prefix_sums, substring_hashes, window_hashes
 from sentiflow.llm.suffixes import as_words, sort_suffixes
-from sentiflow.llm.tables import NO_ID, byte_views, free_name, read
+from sentiflow.llm.tables import NO_ID, byte_views, free_name, packed_text, read, unpacked_views
 from sentiflow.session import cut_lineage
 
 LENGTH = 100
@@ -152,7 +152,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, wanted = batch.column(0).to_numpy(), batch.column(2)
         out: list[tuple] = []
-        for i, view in enumerate(byte_views(batch.column(1))):
+        for i, view in enumerate(unpacked_views(batch.column(1))):
             sums = None
             for item in wanted[i].as_py():
                 start, n = start_of(item["place"]), n_of(item["place"])
@@ -237,15 +237,20 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     text_hash = F.col("place").bitwiseAND(F.lit(2**TEXT_BITS - 1))
     wanted = (partial.join(crowded, "anchor", "left").groupBy("doc", text_hash.alias("text_hash"))
               .agg(F.collect_list(F.struct("anchor", "place", F.col("n").isNotNull().alias("crowded"))).alias("wanted")))
-    texts = cut_lineage(docs.join(wanted, ["doc", "text_hash"]).select("doc", "text", "wanted")
-                        .mapInArrow(_cut_out, "anchor long, doc long, place long, bytes binary"))
-    sorted_out = (texts.filter("bytes is not null").repartition("anchor").sortWithinPartitions("anchor")
-                  .mapInArrow(_sort_partition, "doc long, place long"))
+    texts = (docs.select("doc", "text_hash", packed_text("text").alias("text")).join(wanted, ["doc", "text_hash"])
+             .select("doc", "text", "wanted").mapInArrow(_cut_out, "anchor long, doc long, place long, bytes binary"))
+    no_crowd = crowded.isEmpty()
+    if not no_crowd:
+        texts = cut_lineage(texts)
+    repeats = (compared.filter("anchor is null").select("doc", "place")
+               .union(texts.filter("bytes is not null").repartition("anchor").sortWithinPartitions("anchor")
+                      .mapInArrow(_sort_partition, "doc long, place long")))
+    if no_crowd:
+        return repeats
     strings = texts.filter("bytes is null").select("anchor", "doc", "place", F.expr(
         f"struct(doc, shiftright(place, {N_BITS + TEXT_BITS}) as start)").alias("at"))
     firsts = strings.groupBy("anchor").agg(F.min("at").alias("first"))
-    hashed = strings.join(firsts, "anchor").filter("at > first").select("doc", "place")
-    return compared.filter("anchor is null").select("doc", "place").union(sorted_out).union(hashed)
+    return repeats.union(strings.join(firsts, "anchor").filter("at > first").select("doc", "place"))
 
 
 RESULT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
@@ -267,14 +272,15 @@ def without(data: np.ndarray, places: list[int] | None) -> dict:
 
 
 def remove_repeats(docs: DataFrame, out: str = "repeats", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add a struct column ``out``: n_bytes, n_removed, n_spans, kept_sha256 (of the bytes left) and ``text``.
+    """Remove repeated strings from the text column, and add a struct ``out`` that tells what was removed.
 
-    ``text`` is what is left, without the rest of characters that were cut in two.
+    ``out`` has n_bytes, n_removed, n_spans and kept_sha256, the digest of the bytes
+    left.  The text also loses the rest of characters that were cut in two.
 
     A string starts earlier if its document has a smaller id, or in the same
     document if its start is smaller; a null id comes last.  Rows with the same id
     do not precede each other: of equal strings at equal starts none is removed.
-    A null text is empty, and texts under ``LENGTH`` bytes stay whole.
+    A null text counts as empty and stays null; texts under ``LENGTH`` bytes stay whole.
     """
     doc, text_hash, places = (free_name(docs, n) for n in ("doc", "text_hash", "places"))
     keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)),
@@ -286,24 +292,25 @@ def remove_repeats(docs: DataFrame, out: str = "repeats", id_col: str = "doc_id"
               .agg(F.collect_set("place").alias(places)))
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        return pa.array((without(v, p.as_py()) for v, p in zip(byte_views(texts), lists)), RESULT)
+        return pa.array((without(v, p.as_py()) for v, p in zip(unpacked_views(texts), lists)), RESULT)
 
     result: Column = F.arrow_udf(cut, RESULT_DDL)(F.col(text_col), F.col(places))
-    return keyed.join(of_doc, [doc, text_hash], "left").withColumn(out, result).drop(doc, text_hash, places)
+    left = F.when(F.col(text_col).isNotNull(), F.col(f"{out}.text"))
+    return (keyed.withColumn(text_col, packed_text(text_col)).join(of_doc, [doc, text_hash], "left")
+            .withColumn(out, result).withColumn(text_col, left)
+            .withColumn(out, F.col(out).dropFields("text")).drop(doc, text_hash, places))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when strings of 100 bytes that start earlier are removed."""
     docs = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "repeats.*").drop("text")
+    return docs.select("doc_id", "repeats.*")
 
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
     """The documents without strings that start earlier; those with nothing but blanks left go."""
     name = free_name(docs, "repeats")
-    text = F.when(F.col(f"{name}.n_removed") > 0, F.col(f"{name}.text")).otherwise(F.col("text"))
-    clean = {"text": text}
+    clean = remove_repeats(docs, out=name).filter((F.col(f"{name}.n_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        clean["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    emptied = (F.col(f"{name}.n_removed") > 0) & ~F.col(f"{name}.text").rlike(r"\S")
-    return remove_repeats(docs, out=name).filter(~emptied).withColumns(clean).drop(name)
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.drop(name)

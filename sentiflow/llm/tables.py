@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,20 @@ def groups_of_bytes(views: list[np.ndarray], most: int = 2_000_000) -> Iterator[
         size += len(view)
     if len(views) > first:
         yield first, len(views)
+
+
+def pack_texts(texts: pa.Array) -> pa.Array:
+    """Texts as compressed UTF-8 for shuffles, where they take a third of their size; nulls stay null."""
+    press = zstandard.ZstdCompressor(level=3)
+    return pa.array((None if t is None else press.compress(t) for t in texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+
+def packed_text(column: str) -> Column:
+    """``pack_texts`` of a column."""
+    return F.arrow_udf(pack_texts, "binary")(column)
+
+
+def unpacked_views(column: pa.Array) -> list[np.ndarray]:
+    """The UTF-8 bytes of each text of a packed column; a null gives no bytes."""
+    unpress = zstandard.ZstdDecompressor()
+    return [np.frombuffer(unpress.decompress(t) if t else b"", np.uint8) for t in column.to_pylist()]
