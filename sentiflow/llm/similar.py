@@ -8,9 +8,10 @@ answers of a T-occurrence search.  The search merges the short lists with a heap
 and only probes the long ones (DivideSkip).  Whole sets then confirm each link.
 
 A crowd of near copies shares its lists, and comparing all of its pairs would
-grow with its square.  So every class is first compared with the least class of
-each of its lists only; that joins a crowd.  After that, lists matter only
-between classes that are not joined yet, and there every pair is searched.
+grow with its square.  So each list first names one leader, and every class is
+compared with the leader that it shares most with; a few turns of this, with
+other leaders each time, join a crowd.  After that, lists matter only between
+classes that are not joined yet, and there every pair is searched.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.llm.components import connected_components
-from sentiflow.llm.counting import Counts
-from sentiflow.llm.tables import NO_ID, byte_views, free_name, groups_of_bytes, read
+from sentiflow.llm.tables import NO_ID, byte_views, free_name, groups_of_bytes, pack_texts, read, unpacked_views
 from sentiflow.llm.words import shingle_sets
 from sentiflow.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
 # Shingles in this share of the documents of a partition count as common and are filed last.
-COMMON_SHARE = 0.002
+COMMON_SHARE = 0.0005
+BUCKETS = 2**22
+# Turns with leaders go on while they join at least this share of the classes that are still apart.
+WORTHWHILE = 0.01
 # Partners of one class that are searched and compared in one task.
 PARTNERS_PER_TASK = 2000
 
@@ -65,40 +68,36 @@ def class_of(shingles: np.ndarray) -> int:
     return int(np.add.reduce(shingles * (shingles | np.uint64(1)))) - 2**63
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
+def _sets(batches: Iterator[pa.RecordBatch], views_of=byte_views) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
     """Each text of the last column as (its batch, its row there, its shingles)."""
     for batch in batches:
-        views = byte_views(batch.column(batch.num_columns - 1))
+        views = views_of(batch.column(batch.num_columns - 1))
         for a, b in groups_of_bytes(views):
             for i, shingles in enumerate(shingle_sets(views[a:b], WIDTH), a):
                 yield batch, i, shingles
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
-    """The shingles that a large share of documents has.  There can be only as many as sets hold, over that share."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held, n_docs = Counts(), [], 0
+def common_buckets(docs: DataFrame) -> np.ndarray:
+    """Which of a fixed number of shingle buckets hold shingles of a large share of documents.
+
+    It only decides the order in which shingles are filed, so a rare shingle in
+    a common bucket costs time, not links.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, n_docs = np.zeros(BUCKETS, np.int32), 0
         for _, _, shingles in _sets(batches):
-            held.append(shingles.view(np.int64))
+            counts[shingles & np.uint64(BUCKETS - 1)] += 1
             n_docs += 1
-            if len(held) == 2000:
-                counts.add(np.concatenate(held))
-                held = []
-        if held:
-            counts.add(np.concatenate(held))
-        keys, n = counts.merge()
-        often = n > max(2, COMMON_SHARE * n_docs)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[often])], ["shingle"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts > max(2, COMMON_SHARE * n_docs)))], ["bucket"])
 
-    found = docs.select("text").mapInArrow(count, "shingle long").distinct().toPandas()
-    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+    found = docs.select("text").mapInArrow(tally, "bucket long").distinct().toPandas()
+    common = np.zeros(BUCKETS, bool)
+    common[found["bucket"].to_numpy(np.int64)] = True
+    return common
 
 
 def file_classes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Inverted lists of the shingles that two or more classes file: (shingle, class, size, lead, lead_size).
-
-    ``lead`` is the first class of the list.
-    """
+    """Inverted lists of the shingles that two or more classes file, as rows (shingle, class, size)."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +114,7 @@ def file_classes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             if key is None or key in seen:
                 continue
             seen.add(key)
-            at = np.searchsorted(shared.value, shingles)
-            is_common = np.append(shared.value, 0)[at] == shingles
+            is_common = shared.value[shingles & np.uint64(BUCKETS - 1)]
             rarest = np.concatenate((shingles[~is_common], shingles[is_common]))[:filed(len(shingles))]
             rows.append((rarest, key, len(shingles)))
             if len(rows) == 2000:
@@ -125,33 +123,32 @@ def file_classes(docs: DataFrame, common: np.ndarray) -> DataFrame:
         if rows:
             yield ready()
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows in order of shingle and class: those of lists with more than one class."""
-        last = (None, 0, 0, False)  # shingle, first class and its size, whether that row has been given out
+        head, given, last = (None, 0, 0), False, None  # the current list's first row, whether it is out; the last class
         for batch in batches:
-            shingle, key, size = (batch.column(i).to_numpy() for i in range(3))
-            if not len(shingle):
+            columns = [batch.column(i).to_numpy() for i in range(3)]
+            shingle, key = columns[:2]
+            new = np.append(True, (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1]))
+            if len(key) and head[0] == shingle[0] and last == key[0]:
+                new[0] = False
+            columns = [c[new[:len(c)]] for c in columns]
+            if not len(columns[0]):
                 continue
-            if last[0] == shingle[0] and not last[3]:  # the list's only row so far comes again at its head
-                shingle, key, size = (np.append(v, c) for v, c in zip(last, (shingle, key, size)))
-            again = last[0] == shingle[0] and last[3]
-            first = np.append(not again, shingle[1:] != shingle[:-1])
-            head = np.cumsum(first) - 1 + again
-            heads = np.flatnonzero(first)
-            lead_key, lead_size = key[heads], size[heads]
-            if again:
-                lead_key, lead_size = np.append(last[1], lead_key), np.append(last[2], lead_size)
-            lead_key, lead_size = lead_key[head], lead_size[head]
-            new = np.append(True, (key[1:] != key[:-1]) | (shingle[1:] != shingle[:-1]))
-            many = (lead_key != key) | np.append(~first[1:] & (key[1:] != key[:-1]), False)
-            use = np.flatnonzero(new & many)
-            last = shingle[-1], lead_key[-1], lead_size[-1], bool(lead_key[-1] != key[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(c[use]) for c in (shingle, key, size, lead_key, lead_size)],
-                                             ["shingle", "class", "size", "lead", "lead_size"])
+            goes_on = head[0] == columns[0][0]
+            if goes_on:  # the list's first row comes again at its head
+                columns = [np.append(v, c) for v, c in zip(head, columns)]
+            shingle, key, size = columns
+            first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+            length = np.diff(np.append(first, len(shingle)))
+            use = np.repeat(length > 1, length)
+            use[0] &= not (goes_on and given)
+            head, given, last = (shingle[first[-1]], key[first[-1]], size[first[-1]]), length[-1] > 1, key[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(c[use]) for c in columns], ["shingle", "class", "size"])
 
     rows = docs.select("text").mapInArrow(file, "shingle long, class long, size long")
     return cut_lineage(rows.repartition("shingle").sortWithinPartitions("shingle", "class")
-                       .mapInArrow(lead, "shingle long, class long, size long, lead long, lead_size long"))
+                       .mapInArrow(shared_ones, "shingle long, class long, size long"))
 
 
 def occurring(lists: list[list[int]], least: int) -> list[tuple[int, int]]:
@@ -184,7 +181,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(shingle[1:] != shingle[:-1]) + 1
         found = occurring([part.tolist() for part in np.split(number, cuts)], int(needed.min()))
         good = [i for i, n in found if n >= needed[i]]
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(good), query)), pa.array(classes[good])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(good), query)), pa.array(classes[good]), pa.array(
+            [n for i, n in found if n >= needed[i]], pa.int64())], ["a", "b", "n"])
 
     held: list[tuple] = []
     for batch in batches:
@@ -203,7 +201,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def search(rows: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) from rows (query, query_size, shingle, class, size): the lists of each query's shingles.
+    """Candidate pairs (a, b) with their number of common shingles ``n``, from rows (query, query_size, shingle, class, size):
+    the lists of each query's shingles.
 
     The partners of a query with many are dealt out to several tasks.
     """
@@ -215,7 +214,7 @@ def search(rows: DataFrame) -> DataFrame:
     return (rows.join(crowds, "query", "left")
             .select("query", part.alias("part"), "query_size", "shingle", "class", "size")
             .repartition("query", "part").sortWithinPartitions("query", "part", "shingle", "class")
-            .mapInArrow(_search, "a long, b long"))
+            .mapInArrow(_search, "a long, b long, n long"))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +222,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     query, own = None, None
     a: list[int] = []
     b: list[int] = []
-    for batch, i, shingles in _sets(batches):
+    for batch, i, shingles in _sets(batches, unpacked_views):
         this, other = batch.column(0)[i].as_py(), batch.column(2)[i].as_py()
         if other == this:
             query, own = this, shingles
@@ -233,40 +232,78 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The packed ``texts`` whose hash may be among those ``wanted``.
+
+    The filter is a table of 2**26 bits, one for each wanted hash, so its size is
+    fixed; the few texts that it lets through in error go in the join that follows.
+    """
+    bits = wanted.groupBy(F.expr("cast(shiftright(text_hash, 6) & 1048575 as int)").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(text_hash & 63 as int)))").alias("bits")).toPandas()
+    table = np.zeros(2**20, np.int64)
+    table[bits["word"].to_numpy(np.int64)] = bits["bits"]
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(1).to_numpy()
+            rows = batch.filter(pa.array((shared.value[hashes >> 6 & 1048575] >> (hashes & 63) & 1).astype(bool)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pack_texts(rows.column(2))],
+                                             ["doc", "text_hash", "text"])
+
+    return texts.mapInArrow(keep, "doc long, text_hash long, text binary")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, samples: DataFrame) -> DataFrame:
     """The ``pairs`` of classes that link, by the texts of one sample document each."""
-    pairs = cut_lineage(pairs.distinct())
+    pairs = cut_lineage(pairs)
     sizes = pairs.groupBy("a").agg(F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / PARTNERS_PER_TASK)
     partners = pairs.join(sizes, "a").select(
         F.col("a").alias("query"), F.pmod(F.xxhash64("b"), parts).alias("part"), F.col("b").alias("class"))
     own = sizes.select(F.col("a").alias("query"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
                        F.col("a").alias("class"))
+    wanted = cut_lineage(partners.union(own).join(samples, "class"))
     return cut_lineage(
-        partners.union(own).join(samples, "class").join(texts, ["doc", "text_hash"])
+        wanted.join(with_hashes(texts, wanted), ["doc", "text_hash"])
         .select("query", "part", "class", "text").repartition("query", "part")
         .sortWithinPartitions("query", "part", F.col("class") != F.col("query"))
         .mapInArrow(_confirm, "a long, b long"))
 
 
+def still_apart(lists: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows of lists that hold classes of more than one component, with these."""
+    rows = (lists.join(joined, F.col("class") == F.col("node"), "left")
+            .select("shingle", "class", "size", F.coalesce("component", "class").alias("component")))
+    mixed = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("shingle"))
+    return cut_lineage(rows.join(mixed, "shingle"))
+
+
 def class_components(texts: DataFrame, samples: DataFrame) -> DataFrame:
     """(node, component) of all classes that link with another."""
-    lists = file_classes(texts, common_shingles(texts))
-    to_lead = lists.select(F.col("lead").alias("query"), F.col("lead_size").alias("query_size"), "shingle", "class", "size")
-    near = confirm(search(to_lead), texts, samples)
-    joined = connected_components(near)
-    lists = (lists.join(joined, F.col("class") == F.col("node"), "left")
-             .select("shingle", "class", "size", F.coalesce("component", "class").alias("component")))
-    open_lists = (lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .filter("low < high").select("shingle"))
-    lists = cut_lineage(lists.join(open_lists, "shingle"))
+    lists = file_classes(texts, common_buckets(texts)).withColumn("component", F.col("class"))
+    found = None
+    for turn in count():
+        leaders = lists.groupBy("shingle").agg(F.min_by(
+            F.struct("class", "size", "component"), F.xxhash64("class", F.lit(turn))).alias("leader"))
+        to_leader = lists.join(leaders, "shingle").filter("component != leader.component").select(
+            F.col("leader.class").alias("query"), F.col("leader.size").alias("query_size"), "shingle", "class", "size")
+        nearest = search(to_leader).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+        near = confirm(nearest, texts, samples)
+        found = near if found is None else found.union(near)
+        joined = connected_components(found)
+        n_apart = lists.agg(F.count_distinct("class")).first()[0]
+        lists = still_apart(lists.drop("component"), joined)
+        if near.count() <= WORTHWHILE * n_apart:
+            break
     queries = lists.select("shingle", F.col("class").alias("query"), F.col("size").alias("query_size"),
                            F.col("component").alias("query_component"))
     # The larger set asks, and of equal ones the later class, so that no pair is searched twice.
     across = (lists.join(queries, "shingle").filter("component != query_component")
               .filter("size < query_size or size = query_size and class < query"))
-    rest = confirm(search(across.select("query", "query_size", "shingle", "class", "size")), texts, samples)
-    return connected_components(near.union(rest))
+    rest = search(across.select("query", "query_size", "shingle", "class", "size")).select("a", "b")
+    return connected_components(found.union(confirm(rest, texts, samples)))
 
 
 def group_similar(docs: DataFrame, out: str = "similar", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
