@@ -83,7 +83,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     rising = x.copy()
     for k in range(1, 8):
         rising *= x + k
-    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(rising)
+    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(rising)
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -119,9 +119,13 @@ def byte_table(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
     counts[keys] = n
     table = np.zeros((N_CONTEXTS, 1), np.float32)
     for bit in range(8):
-        halves = counts.reshape([N_CLASSES] * DEPTH + [2**bit, 2, -1]).sum(axis=-1)
-        one = mixed_bit(halves[..., 0], halves[..., 1]).reshape(N_CONTEXTS, -1)
-        both = np.stack((np.log10(1 - one), np.log10(one)), axis=-1).astype(np.float32)
+        parts = counts.reshape([N_CLASSES] * DEPTH + [2**bit, 2, -1])
+        ones = []
+        for known in range(0, 2**bit, 8):  # a few of the possible beginnings of the byte at a time
+            halves = parts[..., known:known + 8, :, :].sum(axis=-1)
+            ones.append(mixed_bit(halves[..., 0], halves[..., 1]).reshape(N_CONTEXTS, -1))
+        one = np.concatenate(ones, axis=1)
+        both = np.stack((np.log10(1 - one), np.log10(one)), axis=-1, dtype=np.float32, casting="same_kind")
         table = (table[:, :, None] + both).reshape(N_CONTEXTS, -1)
     return table.ravel()
 
