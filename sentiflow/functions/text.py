@@ -55,7 +55,7 @@ def tokenize(c) -> Column:
     tokens are dropped, so '' gives [''] and a blank text gives [].
     """
     low = F.lower(_col(c))
-    trimmed = F.regexp_replace(low, _WS + "+$", "")
+    trimmed = F.regexp_replace(low, _WS + r"+\z", "")
     return (F.when(low == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, _WS, -1)))

@@ -18,22 +18,17 @@ from sentiflow import FEATURE_WIDTH
 from sentiflow.functions import text as T
 
 DEFAULT_KEYS = ("batch_id",)
-MAX_STOP_WORDS = 100_000
 
 
 def stop_word_list(stop_words: DataFrame, list_name: str | None = "english") -> list[str]:
     """The words of one list of the stop_words table, lower-cased.
 
-    The table is a fixed-size word list; the size check keeps a wrong input
-    from being pulled whole onto the driver.  ``None`` means no removal.
+    The table is a word list of fixed size.  ``None`` means no removal.
     """
     if list_name is None:
         return []
     rows = (stop_words.where(F.col("list_name") == list_name)
-            .select(F.lower("word").alias("word")).distinct()
-            .limit(MAX_STOP_WORDS + 1).collect())
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop word list {list_name!r} exceeds {MAX_STOP_WORDS} words")
+            .select(F.lower("word").alias("word")).distinct().collect())
     return sorted(r.word for r in rows if r.word is not None)
 
 

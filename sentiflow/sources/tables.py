@@ -74,10 +74,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read one table of ``data_dir`` as a file stream with its declared schema.
 
-    The stream watches ``data_dir`` for files named like the table, so new
-    files dropped next to it are picked up by later triggers.
+    The table may be one file, a folder of part files, or several files named
+    like it; files that are added later are picked up by later triggers.
     """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet"))

@@ -1,61 +1,29 @@
-"""Streams whose models carry over from one batch to the next.
+"""A stream whose naive Bayes model learns from all batches so far.
 
-Posts arrive in batch_id order.  Features use the IDF of the first batch,
-frozen so that a carried model keeps seeing the same scale.  Per trigger:
-
-* naive Bayes: per-batch class sums (one grouped aggregate), turned into
-  running totals with a window over the trigger's batches plus the totals
-  saved for the last learned batch;
-* SGD, PA and k-means: one pass over the trigger's training posts in
-  (batch_id, row_id) order, starting from the newest saved model below the
-  trigger's first batch and emitting a snapshot after every batch.  A carried
-  model is sequential over the whole stream by definition, so this pass is
-  a single task per trigger, bounded by the trigger size.
-
-Scores are written before models, and the newest saved model marks what has
-been learned: a replayed trigger finds its batches already learned and
-leaves everything unchanged; a trigger that failed half-way is re-learned in
-full and rewrites the same partitions.
+Each trigger logs the term counts of its valid posts, in a folder of its own
+that a replayed trigger overwrites.  Scores come from the whole log, so it makes
+no difference in which files and in what order posts arrive: late rows count
+in their batch, and a post delivered twice counts once.  Features use the IDF of
+the first batch, so that the model keeps seeing the same scale.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow import CLASSES, FEATURE_WIDTH
 from sentiflow.operators import features as feat
-from sentiflow.operators import kmeans as km
-from sentiflow.operators import linear as lin
-from sentiflow.operators import models as M
 from sentiflow.operators import naive_bayes as nb
 from sentiflow.operators.metrics import confusion_counts, scores_from_counts
 from sentiflow.operators.posts import valid_posts, with_split
 from sentiflow.plans.pipeline import english_stop_words
 from sentiflow.session import cut_lineage, new_work_dir
 from sentiflow.sources.tables import read_stream_table
-from sentiflow.streaming.common import overwrite_partitions, path_exists, run
-
-# The pass runs in executor Python workers: ship this module's code with the
-# task instead of requiring the package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sentiflow.streaming.common import path_exists, run
 
 KEYS = ["batch_id"]
-
-
-def _frozen_idf(spark: SparkSession, tf_rows: DataFrame, out_dir: str) -> list[float]:
-    """The first batch's IDF (512 numbers), fitted and saved on first use."""
-    path = f"{out_dir}/idf"
-    if not path_exists(spark, path):
-        first = tf_rows.agg(F.min("batch_id").alias("batch_id"))
-        fit_rows = tf_rows.join(first, "batch_id", "left_semi")
-        feat.idf_vectors(fit_rows, KEYS).write.mode("overwrite").parquet(path)
-    return list(spark.read.parquet(path).first().idf)
+SCORES = "batch_id bigint, n_train_total bigint, n_test bigint, accuracy double"
 
 
 def _with_frozen_idf(tf_rows: DataFrame, idf: list[float]) -> DataFrame:
@@ -64,18 +32,12 @@ def _with_frozen_idf(tf_rows: DataFrame, idf: list[float]) -> DataFrame:
     return tf_rows.withColumn("val", F.zip_with("idx", "tf", lambda i, t: t * F.get(frozen, i)))
 
 
-def _learned_up_to(spark: SparkSession, out_dir: str):
-    if not path_exists(spark, f"{out_dir}/models"):
-        return None
-    return spark.read.parquet(f"{out_dir}/models").agg(F.max("batch_id")).first()[0]
-
-
-def cumulative_nb(feats: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Per new batch and class: running n_rows and sums over all training posts so far.
+def cumulative_nb(feats: DataFrame) -> DataFrame:
+    """Per batch and class: running n_rows and sums over all training posts so far.
 
     Per-batch sums are exploded to (label, bucket) and accumulated with a
-    window ordered by batch_id: 1,024 window partitions, each as long as the
-    trigger has batches.
+    window ordered by batch_id: 1,024 window partitions with a row for each
+    batch.
     """
     per_batch = nb.class_sums(feats.where("is_train"), KEYS)
     grid = (feats.select("batch_id").distinct()
@@ -83,13 +45,8 @@ def cumulative_nb(feats: DataFrame, previous: DataFrame | None) -> DataFrame:
     long = (grid.join(per_batch, ["batch_id", "label"], "left")
             .select("batch_id", "label", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                     F.posexplode(F.coalesce("sums", F.array_repeat(F.lit(0.0), FEATURE_WIDTH))).alias("bucket", "s")))
-    if previous is not None:
-        prev = previous.select(F.lit(-1).cast("long").alias("batch_id"), "label", "n_rows",
-                               F.posexplode("sums").alias("bucket", "s"))
-        long = long.unionByName(prev)
     w = Window.partitionBy("label", "bucket").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    run_total = (long.withColumn("s", F.sum("s").over(w)).withColumn("n_rows", F.sum("n_rows").over(w))
-                 .where(F.col("batch_id") >= 0))
+    run_total = long.withColumn("s", F.sum("s").over(w)).withColumn("n_rows", F.sum("n_rows").over(w))
     sums = nb.dense_from_long(run_total, ["batch_id", "label"], "s", "sums")
     counts = run_total.where(F.col("bucket") == 0).select("batch_id", "label", "n_rows")
     model = counts.join(sums, ["batch_id", "label"]).where(F.col("n_rows") > 0)
@@ -98,187 +55,39 @@ def cumulative_nb(feats: DataFrame, previous: DataFrame | None) -> DataFrame:
                         nb.theta_from_sums(F.col("sums")).alias("theta"), "sums")
 
 
-class CarriedState(lin.LinearState):
-    """Linear learners plus two carried k-means centres."""
-
-    def __init__(self, width: int, start: dict | None = None):
-        super().__init__(width, start)
-        kms = (start or {}).get("kmeans")
-        self.centres = np.array(kms["centres"], dtype=float) if kms else None
-        self.km_n = np.array(kms["n"], dtype=float) if kms else None
-        self._reset_km()
-
-    def _reset_km(self):
-        self.km_sum = np.zeros((2, len(self.sgd_w)))
-        self.km_cnt = np.zeros(2)
-
-    def observe(self, idx, val):
-        if self.centres is None:
-            return
-        x = np.zeros(self.centres.shape[1])
-        x[idx] = val
-        d = ((self.centres - x) ** 2).sum(axis=1)
-        c = 1 if d[1] < d[0] else 0
-        self.km_sum[c] += x
-        self.km_cnt[c] += 1
-
-    def end_batch(self, birth: dict | None):
-        if birth is not None and self.centres is None:
-            self.centres = np.array(birth["centres"], dtype=float)
-            self.km_n = np.array(birth["n"], dtype=float)
-        elif self.centres is not None:
-            total = self.km_n + self.km_cnt
-            grow = total > 0
-            self.centres[grow] = ((self.km_n[grow, None] * self.centres[grow] + self.km_sum[grow])
-                                  / total[grow, None])
-            self.km_n = total
-        self._reset_km()
-
-    def snapshot(self, batch_id: int) -> list[tuple]:
-        rows = [(batch_id, "sgd", 0, self.sgd_t, self.sgd_b, self.sgd_w.tolist()),
-                (batch_id, "pa", 0, self.pa_steps, self.pa_b, self.pa_w.tolist())]
-        if self.centres is not None:
-            rows += [(batch_id, "kmeans", c, int(self.km_n[c]), None, self.centres[c].tolist()) for c in (0, 1)]
-        return rows
-
-
-CARRY_SCHEMA = "batch_id bigint, model string, component int, n_rows bigint, bias double, weights array<double>"
-
+def log_trigger(posts: DataFrame, trigger_id: int, out_dir: str, stops: list[str]) -> None:
+    """Store the term counts of one trigger's valid posts."""
+    rows = feat.term_count_rows(with_split(valid_posts(posts)), stops).drop("text")
+    rows.write.mode("overwrite").parquet(f"{out_dir}/posts/trigger={trigger_id}")
 
-def _carry_pass(start: dict, births: dict, width: int):
-    cols = ["batch_id", "model", "component", "n_rows", "bias", "weights"]
 
-    def run_pass(batches):
-        state = CarriedState(width, start)
-        current = None
-        for pdf in batches:
-            out = []
-            for b, label, idx, val in zip(pdf["batch_id"], pdf["label"], pdf["idx"], pdf["val"]):
-                b = int(b)
-                if b != current:
-                    if current is not None:
-                        state.end_batch(births.get(current))
-                        out.extend(state.snapshot(current))
-                    current = b
-                idx = np.asarray(idx, dtype=np.int64)
-                val = np.asarray(val, dtype=float)
-                state.update(int(label), idx, val)
-                if births.get(b) is None or state.centres is not None:
-                    state.observe(idx, val)
-            if out:
-                yield pd.DataFrame(out, columns=cols)
-        if current is not None:
-            state.end_batch(births.get(current))
-            yield pd.DataFrame(state.snapshot(current), columns=cols)
-
-    return run_pass
-
-
-def _previous_models(spark, out_dir: str, before: int) -> dict:
-    """The newest saved sgd, pa and k-means rows below ``before`` (a few rows, collected)."""
-    if not path_exists(spark, f"{out_dir}/models"):
-        return {}
-    saved = spark.read.parquet(f"{out_dir}/models").where(F.col("batch_id") < before)
-    newest = saved.groupBy("model").agg(F.max("batch_id").alias("batch_id"))
-    rows = saved.join(newest, ["model", "batch_id"]).where(F.col("model") != "nb").collect()
-    start: dict = {}
-    for r in rows:
-        if r.model in ("sgd", "pa"):
-            start[r.model] = {"weights": r.weights, "bias": r.bias, "steps": r.n_rows}
-    km_rows = sorted((r for r in rows if r.model == "kmeans"), key=lambda r: r.component)
-    if len(km_rows) == 2:
-        start["kmeans"] = {"centres": [r.weights for r in km_rows], "n": [r.n_rows for r in km_rows]}
-    return start
-
-
-def _previous_nb(spark, out_dir: str, before: int) -> DataFrame | None:
-    if not path_exists(spark, f"{out_dir}/models"):
-        return None
-    saved = spark.read.parquet(f"{out_dir}/models").where((F.col("batch_id") < before) & (F.col("model") == "nb"))
-    newest = saved.agg(F.max("batch_id").alias("batch_id"))
-    return saved.join(newest, "batch_id").select(F.col("component").alias("label"), "n_rows", F.col("weights").alias("sums"))
-
-
-def learn_trigger(spark: SparkSession, posts: DataFrame, out_dir: str, stops: list[str],
-                  carry_all: bool = True, run_id: int = 0) -> None:
-    """Learn and score the not-yet-learned batches of one trigger."""
-    high = _learned_up_to(spark, out_dir)
-    new = posts if high is None else posts.where(F.col("batch_id") > high)
-    tf_rows = feat.term_count_rows(with_split(valid_posts(new)), stops).drop("text")
-    first = tf_rows.agg(F.min("batch_id")).first()[0]
-    if first is None:
-        return
-    feats = cut_lineage(_with_frozen_idf(tf_rows, _frozen_idf(spark, tf_rows, out_dir)))
-    nb_model = cut_lineage(cumulative_nb(feats, _previous_nb(spark, out_dir, first)))
-    test = feats.where(~F.col("is_train"))
-    preds = (nb.predict_naive_bayes(test, nb_model, KEYS)
-             .select("batch_id", "row_id", F.lit("nb").alias("model"), "label", "prediction"))
-    rows = nb_model.select("batch_id", F.lit("nb").alias("model"), F.col("label").alias("component"),
-                           "n_rows", F.lit(None).cast("double").alias("bias"), F.col("sums").alias("weights"))
-    if carry_all:
-        start = _previous_models(spark, out_dir, first)
-        births = {}
-        if "kmeans" not in start:
-            fitted = km.fit_minibatch_kmeans(feats, KEYS)
-            born = fitted.agg(F.min("batch_id")).first()[0]
-            if born is not None:
-                cs = sorted(fitted.where(F.col("batch_id") == born).collect(), key=lambda r: r.cluster)
-                births[born] = {"centres": [r.centroid for r in cs], "n": [r.n_rows for r in cs]}
-        train = (feats.where("is_train").select("batch_id", "row_id", "label", "idx", "val")
-                 .repartition(1).sortWithinPartitions("batch_id", "row_id"))
-        carried = cut_lineage(train.mapInPandas(_carry_pass(start, births, FEATURE_WIDTH), CARRY_SCHEMA))
-        linear = carried.where(F.col("model").isin("sgd", "pa"))
-        preds = preds.unionByName(lin.predict_linear(test, linear, KEYS)
-                                  .select("batch_id", "row_id", "model", "label", "prediction"))
-        rows = rows.unionByName(carried)
-    scores = scores_from_counts(confusion_counts(preds, ["batch_id", "model"]), ["batch_id", "model"])
-    n_train = feats.where("is_train").groupBy("batch_id").agg(F.count("*").alias("n_train"))
-    totals = nb_model.groupBy("batch_id").agg(F.sum("n_rows").alias("n_train_total"))
-    scores = scores.join(n_train, "batch_id", "left").join(totals, "batch_id", "left").select(
-        "batch_id", "model", F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"), "n_test",
-        "accuracy", "f1", "precision", "f1_swapped", "precision_swapped",
-        F.coalesce("n_train_total", F.lit(0)).cast("long").alias("n_train_total"))
-    overwrite_partitions(scores, f"{out_dir}/scores", ["batch_id"])
-    M.save_models(rows.withColumn("run_id", F.lit(run_id).cast("long")), f"{out_dir}/models")
-
-
-def post_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return read_stream_table(spark, data_dir, "tweet_posts", max_files_per_trigger)
-
-
-def run_carried_stream(spark: SparkSession, data_dir: str, out_dir: str, carry_all: bool,
-                       trigger: str | None = None) -> DataFrame | None:
-    stops = english_stop_words(spark, data_dir)
-    writer = post_stream(spark, data_dir).writeStream.foreachBatch(
-        lambda df, epoch: learn_trigger(spark, df, out_dir, stops, carry_all))
-    run(writer, f"{out_dir}/_checkpoints/carry", trigger)
-    if not path_exists(spark, f"{out_dir}/scores"):
-        return None
-    return spark.read.parquet(f"{out_dir}/scores")
+def cumulative_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """batch_id, n_train_total, n_test, accuracy of naive Bayes after each batch logged so far."""
+    if not path_exists(spark, f"{out_dir}/posts"):
+        return spark.createDataFrame([], SCORES)
+    rows = spark.read.parquet(f"{out_dir}/posts").drop("trigger").dropDuplicates(["row_id"])
+    first = rows.agg(F.min("batch_id").alias("batch_id"))
+    idf = feat.idf_vectors(rows.join(first, "batch_id", "left_semi"), KEYS).first()
+    if idf is None:
+        return spark.createDataFrame([], SCORES)
+    feats = cut_lineage(_with_frozen_idf(rows, list(idf.idf)))
+    model = cut_lineage(cumulative_nb(feats))
+    predicted = (nb.predict_naive_bayes(feats.where(~F.col("is_train")), model, KEYS)
+                 .select("batch_id", F.lit("nb").alias("model"), "label", "prediction"))
+    scores = scores_from_counts(confusion_counts(predicted, ["batch_id", "model"]), ["batch_id", "model"])
+    totals = model.groupBy("batch_id").agg(F.sum("n_rows").cast("long").alias("n_train_total"))
+    return scores.join(totals, "batch_id").select("batch_id", "n_train_total", "n_test", "accuracy")
 
 
 def cumulative_naive_bayes_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  trigger: str | None = None) -> DataFrame:
-    """batch_id, n_train_total, n_test, accuracy of naive Bayes trained on all batches so far."""
+                                  trigger: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+    """Scores of naive Bayes trained on all batches so far, from the stream of tweet_posts."""
     out_dir = out_dir or new_work_dir(spark, "cumulative-nb")
-    scores = run_carried_stream(spark, data_dir, out_dir, carry_all=False, trigger=trigger)
-    if scores is None:
-        return spark.createDataFrame([], "batch_id bigint, n_train_total bigint, n_test bigint, accuracy double")
-    return scores.where(F.col("model") == "nb").select("batch_id", "n_train_total", "n_test", "accuracy")
-
-
-def update_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  trigger: str | None = None) -> DataFrame:
-    """Per batch and model, scores of models carried across batches instead of started afresh."""
-    out_dir = out_dir or new_work_dir(spark, "update-models")
-    scores = run_carried_stream(spark, data_dir, out_dir, carry_all=True, trigger=trigger)
-    cols = ["batch_id", "model", "n_train", "n_test", "accuracy", "f1", "precision", "f1_swapped", "precision_swapped"]
-    if scores is None:
-        return spark.createDataFrame([], "batch_id bigint, model string, n_train bigint, n_test bigint, "
-                                         "accuracy double, f1 double, precision double, "
-                                         "f1_swapped double, precision_swapped double")
-    # As for fresh per-batch models, a batch without training posts of its own has no scores.
-    return scores.where(F.col("n_train") > 0).select(*cols)
+    stops = english_stop_words(spark, data_dir)
+    posts = read_stream_table(spark, data_dir, "tweet_posts", max_files_per_trigger)
+    run(posts.writeStream.foreachBatch(lambda df, trigger_id: log_trigger(df, trigger_id, out_dir, stops)),
+        f"{out_dir}/_checkpoints/log", trigger)
+    return cumulative_scores(spark, out_dir)
 
 
 # Reference SQL (DuckDB dialect): what the cumulative naive Bayes stream

@@ -108,58 +108,3 @@ def test_linear_matches_definition(spark):
         assert r.n_rows == n
         assert math.isclose(r.bias, bias, rel_tol=1e-9, abs_tol=1e-9)
         assert all(math.isclose(a, c, rel_tol=1e-9, abs_tol=1e-9) for a, c in zip(r.weights, w))
-
-
-def test_carried_pass_matches_definition(spark):
-    from sentiflow.streaming import carry
-    rows = [r for r in _gen(9, batches=3, per_batch=15) if r[0] < 3]
-    train = sorted((r for r in rows if r[3]), key=lambda r: (r[0], r[1]))
-    birth = {"centres": [[0.5] * WIDTH, [1.5] * WIDTH], "n": [3, 4]}
-    df = (spark.createDataFrame(train, SCHEMA).select("batch_id", "row_id", "label", "idx", "val")
-          .repartition(1).sortWithinPartitions("batch_id", "row_id"))
-    got = {(r.batch_id, r.model, r.component): r
-           for r in df.mapInPandas(carry._carry_pass({}, {0: birth}, WIDTH), carry.CARRY_SCHEMA).collect()}
-
-    # Linear learners: one sequence over all batches, step count continuing.
-    w_s, b_s, w_p, b_p, t = [0.0] * WIDTH, 0.0, [0.0] * WIDTH, 0.0, 0
-    centres = None
-    n_old = None
-    for b in range(3):
-        batch = [r for r in train if r[0] == b]
-        sums, counts = [[0.0] * WIDTH, [0.0] * WIDTH], [0, 0]
-        for r in batch:
-            x = _dense(r[4], r[5])
-            y = 1.0 if r[2] == 4 else -1.0
-            eta = 1.0 / (1e-4 * (1000 + t))
-            m = sum(a * c for a, c in zip(w_s, x)) + b_s
-            u = eta * y / (1 + math.exp(y * m)) if y * m < 700 else 0.0
-            w_s = [(1 - 1e-4 * eta) * a + u * c for a, c in zip(w_s, x)]
-            b_s += u
-            t += 1
-            sq = sum(c * c for c in x)
-            if sq > 0:
-                tau = min(0.7, max(0.0, 1 - y * (sum(a * c for a, c in zip(w_p, x)) + b_p)) / sq)
-                w_p = [a + tau * y * c for a, c in zip(w_p, x)]
-                b_p += tau * y
-            if centres is not None:
-                d = [sum((a - c) ** 2 for a, c in zip(x, cen)) for cen in centres]
-                k = 1 if d[1] < d[0] else 0
-                sums[k] = [a + c for a, c in zip(sums[k], x)]
-                counts[k] += 1
-        if centres is None:
-            centres, n_old = [list(c) for c in birth["centres"]], list(birth["n"])
-        else:
-            for k in (0, 1):
-                total = n_old[k] + counts[k]
-                if total > 0:
-                    centres[k] = [(n_old[k] * c + s) / total for c, s in zip(centres[k], sums[k])]
-                n_old[k] = total
-        sgd, pa = got[(b, "sgd", 0)], got[(b, "pa", 0)]
-        assert sgd.n_rows == t
-        assert math.isclose(sgd.bias, b_s, rel_tol=1e-9, abs_tol=1e-9)
-        assert all(math.isclose(a, c, rel_tol=1e-9, abs_tol=1e-9) for a, c in zip(sgd.weights, w_s))
-        assert all(math.isclose(a, c, rel_tol=1e-9, abs_tol=1e-9) for a, c in zip(pa.weights, w_p))
-        for k in (0, 1):
-            km_row = got[(b, "kmeans", k)]
-            assert km_row.n_rows == n_old[k]
-            assert all(math.isclose(a, c, rel_tol=1e-9, abs_tol=1e-9) for a, c in zip(km_row.weights, centres[k]))

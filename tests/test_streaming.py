@@ -66,16 +66,17 @@ def test_ingest_stream_matches_table(spark, small_dir, tmp_path):
                               .select("line_id", "batch_id", "received_at", "piece_no", "value"))
 
 
-def test_carried_models_replay_is_harmless(spark, small_dir, tmp_path):
-    out = str(tmp_path / "carry")
+def test_cumulative_scores_do_not_depend_on_files(spark, small_dir, tmp_path):
+    whole = _rounded(carry.cumulative_naive_bayes_stream(spark, small_dir, out_dir=str(tmp_path / "whole")))
+    src = tmp_path / "src"
+    src.mkdir()
     posts = spark.read.parquet(os.path.join(small_dir, "tweet_posts.parquet"))
-    stops = english_stop_words(spark, small_dir)
-    carry.learn_trigger(spark, posts, out, stops)
-    first = _rounded(spark.read.parquet(f"{out}/scores"))
-    models = _rounded(spark.read.parquet(f"{out}/models").drop("weights"))
-    carry.learn_trigger(spark, posts, out, stops)
-    assert _rounded(spark.read.parquet(f"{out}/scores")) == first
-    assert _rounded(spark.read.parquet(f"{out}/models").drop("weights")) == models
+    posts.repartition(4, "row_id").write.parquet(str(src / "tweet_posts.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "stop_words.parquet")).write.parquet(str(src / "stop_words.parquet"))
+    out = str(tmp_path / "parts")
+    assert _rounded(carry.cumulative_naive_bayes_stream(spark, str(src), out_dir=out)) == whole
+    # A restart finds nothing new and changes nothing.
+    assert _rounded(carry.cumulative_naive_bayes_stream(spark, str(src), out_dir=out)) == whole
 
 
 def test_cumulative_first_batch_equals_fresh_model(spark, small_dir, tmp_path):
