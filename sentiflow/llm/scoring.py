@@ -155,13 +155,13 @@ def score_texts(docs: DataFrame, counts: DataFrame, text_col: str = "text",
         if held <= frequent_words:
             least = row["n"]
     floor = train_tokens + WORD_SMOOTHING * (vocabulary + 1)
-    frequent = (words.filter(F.col("n") >= least) if least else words.limit(0)).select("key", "n").toPandas()
-    frequent = frequent.sort_values("key")
-    bytes_seen = counts.filter("kind = 'byte'").select("key", "n").toPandas()
+    frequent = (words.filter(F.col("n") >= least) if least else words.limit(0)).select("key", "n").toArrow()
+    frequent = frequent.sort_by("key")
+    bytes_seen = counts.filter("kind = 'byte'").select("key", "n").toArrow()
     model = spark.sparkContext.broadcast({
         "bytes": byte_table(bytes_seen["key"].to_numpy(), bytes_seen["n"].to_numpy()),
-        "words": np.append(frequent["key"].to_numpy(np.int64), 2**63 - 1),
-        "log": np.append(np.log10((frequent["n"].to_numpy(np.float64) + WORD_SMOOTHING) / floor), 0.0)})
+        "words": np.append(frequent["key"].to_numpy(), 2**63 - 1),
+        "log": np.append(np.log10((frequent["n"].to_numpy() + WORD_SMOOTHING) / floor), 0.0)})
     end_log = float(np.log10((n_texts + WORD_SMOOTHING) / floor))
 
     def one_group(views: list[np.ndarray]) -> Iterator[dict]:

@@ -88,11 +88,11 @@ def common_buckets(docs: DataFrame) -> np.ndarray:
         for _, _, shingles in _sets(batches):
             counts[shingles & np.uint64(BUCKETS - 1)] += 1
             n_docs += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts > max(2, COMMON_SHARE * n_docs)))], ["bucket"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts > max(5, COMMON_SHARE * n_docs)))], ["bucket"])
 
-    found = docs.select("text").mapInArrow(tally, "bucket long").distinct().toPandas()
+    found = docs.select("text").mapInArrow(tally, "bucket long").distinct().toArrow()
     common = np.zeros(BUCKETS, bool)
-    common[found["bucket"].to_numpy(np.int64)] = True
+    common[found["bucket"].to_numpy()] = True
     return common
 
 
@@ -239,9 +239,9 @@ def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     fixed; the few texts that it lets through in error go in the join that follows.
     """
     bits = wanted.groupBy(F.expr("cast(shiftright(text_hash, 6) & 1048575 as int)").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(text_hash & 63 as int)))").alias("bits")).toPandas()
+        F.expr("bit_or(shiftleft(1L, cast(text_hash & 63 as int)))").alias("bits")).toArrow()
     table = np.zeros(2**20, np.int64)
-    table[bits["word"].to_numpy(np.int64)] = bits["bits"]
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
