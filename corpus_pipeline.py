@@ -9,22 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentiflow.llm import contamination, packing, quality, repeats, similar
-from sentiflow.llm.tables import read
+from sentiflow.llm.tables import bound_batches, read
 from sentiflow.session import new_work_dir
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop failing lines, and documents that fail or lose too much."""
+    bound_batches(spark)
     return quality.keep_clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    bound_batches(spark)
     return similar.keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long strings that an earlier document, or the same one, has already."""
+    bound_batches(spark)
     return repeats.keep_first_passages(docs)
 
 

@@ -15,8 +15,18 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_ID = 2**63 - 1
 
 
+# Rows sent to a Python worker at once.  Spark's own 10,000 is meant for short rows, and texts are long.
+ROWS_PER_BATCH = 2000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to a size that suits texts, so that workers and executors need less memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of ``data_dir``, stored as ``<name>.parquet``."""
+    """One table of ``data_dir``, stored as ``<name>.parquet``; also calls ``bound_batches``."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -42,7 +52,7 @@ def byte_views(column: pa.Array) -> list[np.ndarray]:
     return [data[:0] if gone else data[a:b] for gone, a, b in zip(null, offsets, offsets[1:])]
 
 
-def groups_of_bytes(views: list[np.ndarray], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def groups_of_bytes(views: list[np.ndarray], most: int = 500_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``views`` with at most ``most`` bytes, or one longer view; they bound the memory of array work."""
     first = size = 0
     for i, view in enumerate(views):
