@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.llm.components import connected_components
-from sentiflow.llm.tables import NO_ID, byte_views, free_name, groups_of_bytes, pack_texts, read, unpacked_views
+from sentiflow.llm.tables import NO_ID, byte_views, free_name, groups_of_bytes, pack_texts, read, stored, unpacked_views
 from sentiflow.llm.words import shingle_sets
-from sentiflow.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
@@ -38,6 +37,8 @@ COMMON_SHARE = 0.0005
 BUCKETS = 2**22
 # Turns with leaders go on while they join at least this share of the classes that are still apart.
 WORTHWHILE = 0.01
+# Texts that a worker unpacks at once.
+ROWS_AT_ONCE = 100
 # Partners of one class that are searched and compared in one task.
 PARTNERS_PER_TASK = 2000
 
@@ -70,11 +71,13 @@ def class_of(shingles: np.ndarray) -> int:
 
 def _sets(batches: Iterator[pa.RecordBatch], views_of=byte_views) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
     """Each text of the last column as (its batch, its row there, its shingles)."""
-    for batch in batches:
-        views = views_of(batch.column(batch.num_columns - 1))
-        for a, b in groups_of_bytes(views):
-            for i, shingles in enumerate(shingle_sets(views[a:b], WIDTH), a):
-                yield batch, i, shingles
+    for whole in batches:
+        for at in range(0, len(whole), ROWS_AT_ONCE):
+            batch = whole.slice(at, ROWS_AT_ONCE)
+            views = views_of(batch.column(batch.num_columns - 1))
+            for a, b in groups_of_bytes(views):
+                for i, shingles in enumerate(shingle_sets(views[a:b], WIDTH), a):
+                    yield batch, i, shingles
 
 
 def common_buckets(docs: DataFrame) -> np.ndarray:
@@ -147,7 +150,7 @@ def file_classes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c[use]) for c in columns], ["shingle", "class", "size"])
 
     rows = docs.select("text").mapInArrow(file, "shingle long, class long, size long")
-    return cut_lineage(rows.repartition("shingle").sortWithinPartitions("shingle", "class")
+    return stored(rows.repartition("shingle").sortWithinPartitions("shingle", "class")
                        .mapInArrow(shared_ones, "shingle long, class long, size long"))
 
 
@@ -256,15 +259,15 @@ def with_hashes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def confirm(pairs: DataFrame, texts: DataFrame, samples: DataFrame) -> DataFrame:
     """The ``pairs`` of classes that link, by the texts of one sample document each."""
-    pairs = cut_lineage(pairs)
+    pairs = stored(pairs)
     sizes = pairs.groupBy("a").agg(F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / PARTNERS_PER_TASK)
     partners = pairs.join(sizes, "a").select(
         F.col("a").alias("query"), F.pmod(F.xxhash64("b"), parts).alias("part"), F.col("b").alias("class"))
     own = sizes.select(F.col("a").alias("query"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
                        F.col("a").alias("class"))
-    wanted = cut_lineage(partners.union(own).join(samples, "class"))
-    return cut_lineage(
+    wanted = stored(partners.union(own).join(samples, "class"))
+    return stored(
         wanted.join(with_hashes(texts, wanted), ["doc", "text_hash"])
         .select("query", "part", "class", "text").repartition("query", "part")
         .sortWithinPartitions("query", "part", F.col("class") != F.col("query"))
@@ -277,7 +280,7 @@ def still_apart(lists: DataFrame, joined: DataFrame) -> DataFrame:
             .select("shingle", "class", "size", F.coalesce("component", "class").alias("component")))
     mixed = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("shingle"))
-    return cut_lineage(rows.join(mixed, "shingle"))
+    return stored(rows.join(mixed, "shingle"))
 
 
 def class_components(texts: DataFrame, samples: DataFrame) -> DataFrame:
@@ -324,11 +327,11 @@ def group_similar(docs: DataFrame, out: str = "similar", id_col: str = "doc_id",
         names["doc"]: F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), names["text_hash"]: F.xxhash64(text_col)})
     texts = keyed.select(F.col(names["doc"]).alias("doc"), F.col(names["text_hash"]).alias("text_hash"),
                          F.col(text_col).alias("text"))
-    marks = cut_lineage(texts.select("doc", "text_hash", F.arrow_udf(sets, "size long, class long")("text").alias("set"))
+    marks = stored(texts.select("doc", "text_hash", F.arrow_udf(sets, "size long, class long")("text").alias("set"))
                         .select("doc", "text_hash", "set.size", "set.class").distinct())
     samples = (marks.filter("class is not null").groupBy("class").agg(F.min(F.struct("doc", "text_hash")).alias("s"))
                .select("class", "s.doc", "s.text_hash"))
-    samples = cut_lineage(samples)
+    samples = stored(samples)
     of_class = class_components(texts, samples)
     grouped = (samples.join(of_class, F.col("class") == F.col("node"), "left")
                .select("class", "doc", "text_hash", F.coalesce("component", "class").alias("component")))

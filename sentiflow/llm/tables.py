@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.session import new_work_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Rows without an id sort after all others.
 NO_ID = 2**63 - 1
@@ -30,6 +32,16 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, which cuts its lineage.
+
+    Parquet takes about a third of the disk space of a checkpoint.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_remainder(id_col: str, parts: int) -> Column:
     """The fold of a row: CRC-32 of its id as text, modulo ``parts`` (a missing id counts as empty text)."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % parts
