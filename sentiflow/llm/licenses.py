@@ -115,7 +115,7 @@ def fit_classifier(spark: SparkSession) -> tuple[LogisticRegressionModel, list[s
     families = [UNKNOWN, *sorted(TEMPLATES)]
     rows = [F.struct(F.lit(t).alias("text"), F.lit(float(families.index(f))).alias("label"), F.lit(h).alias("held_out"))
             for t, f, h in _examples()]
-    examples = spark.range(1).select(F.inline(F.array(*rows))).withColumn("ngrams", ngrams(words(F.col("text"))))
+    examples = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).withColumn("ngrams", ngrams(words(F.col("text"))))
     examples = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=BUCKETS, binary=True).transform(examples)
     model = LogisticRegression(maxIter=60, regParam=0.002, elasticNetParam=0.2).fit(examples.filter("not held_out"))
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
