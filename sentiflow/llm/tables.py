@@ -35,7 +35,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts its lineage.
 
-    Parquet takes about a third of the disk space of a checkpoint.
+    Unlike a checkpoint, the copy is compressed and can be read by column.
     """
     path = new_work_dir(df.sparkSession, "stored")
     df.write.option("compression", "zstd").parquet(path)
