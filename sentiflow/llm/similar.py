@@ -10,7 +10,9 @@ and only probes the long ones (DivideSkip).  Whole sets then confirm each link.
 A crowd of near copies shares its lists, and comparing all of its pairs would
 grow with its square.  So each list first names one leader, and every class is
 compared with the leader that it shares most with; a few turns of this, with
-other leaders each time, join a crowd.  After that, lists matter only between
+other leaders each time, join a crowd.  Leaders are the classes with the fewest
+shingles of their own, as these stand in the middle of their crowd and link with
+most of it.  After that, lists matter only between
 classes that are not joined yet, and there every pair is searched.
 """
 
@@ -277,7 +279,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, samples: DataFrame) -> DataFrame
 def still_apart(lists: DataFrame, joined: DataFrame) -> DataFrame:
     """The rows of lists that hold classes of more than one component, with these."""
     rows = (lists.join(joined, F.col("class") == F.col("node"), "left")
-            .select("shingle", "class", "size", F.coalesce("component", "class").alias("component")))
+            .select("shingle", "class", "size", "shared", F.coalesce("component", "class").alias("component")))
     mixed = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("shingle"))
     return stored(rows.join(mixed, "shingle"))
@@ -285,11 +287,15 @@ def still_apart(lists: DataFrame, joined: DataFrame) -> DataFrame:
 
 def class_components(texts: DataFrame, samples: DataFrame) -> DataFrame:
     """(node, component) of all classes that link with another."""
-    lists = file_classes(texts, common_buckets(texts)).withColumn("component", F.col("class"))
+    lists = file_classes(texts, common_buckets(texts))
+    shares = lists.groupBy("class").agg((F.count("*") / F.first("size")).alias("shared"))
+    lists = stored(lists.join(shares, "class").withColumn("component", F.col("class")))
     found = None
     for turn in count():
-        leaders = lists.groupBy("shingle").agg(F.min_by(
-            F.struct("class", "size", "component"), F.xxhash64("class", F.lit(turn))).alias("leader"))
+        # First the most central class of all leads, then that of a random half, third, and so on.
+        chance = F.xxhash64("class", F.lit(turn))
+        leaders = lists.groupBy("shingle").agg(F.max_by(
+            F.struct("class", "size", "component"), F.struct(chance % (turn + 1) == 0, "shared", chance)).alias("leader"))
         to_leader = lists.join(leaders, "shingle").filter("component != leader.component").select(
             F.col("leader.class").alias("query"), F.col("leader.size").alias("query_size"), "shingle", "class", "size")
         nearest = search(to_leader).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
