@@ -4,6 +4,8 @@ Paths are reduced to templates: digits become ``#``, rare segments among many
 siblings become ``*``, and siblings whose share of blocked pages does not
 differ significantly from each other's share one branch ``~``.  A template is
 blocked if the smoothed share of blocked pages among its labelled ones is high.
+Pages are labelled by what they hold and by telling words in their URLs, so
+that hosts without a rule have labels too.
 All steps after the first grouping work on distinct paths with counts.
 """
 
@@ -44,6 +46,17 @@ SIMILAR_Z = 1.96  # standard errors within which two shares count as equal
 PRIOR_SHARE, PRIOR_PAGES = 0.1, 5  # smoothing: so many pages with this share of blocked ones
 BLOCK_SHARE = 0.5
 
+# Words in URLs that speak of spam, gambling, adult content or advertising, where they stand by themselves.
+TELLING_WORDS = ("adserver", "ads", "adult", "bet", "bets", "betting", "casino", "casinos", "escort", "escorts", "gambling",
+                 "jackpot", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
+
+HIDDEN = r"(?is)<(script|style|nav|header|footer)\b.*?</\1>|<!--.*?-->"  # parts of a page that are not its text
+BLOCK_TAGS = r"(?i)</?(?:p|br|li|ul|ol|div|h[1-6]|t[dhr]|table|article|section|blockquote)\b[^>]*>|\n"
+MIN_LETTERS = 200
+MIN_LETTER_SHARE = 0.8  # of all characters but blanks
+MAX_REPEATED_BLOCKS = 0.3  # share of paragraphs that the page has already
+ONE_WORD = r"(?i)\b(\p{L}++)(?:\s++\1\b){9}"  # ten times the same word
+
 
 def url_host(url: Column) -> Column:
     """What stands after the first ``://`` up to ``/``, ``?`` or ``#``, in lower case; empty without ``://``."""
@@ -68,6 +81,28 @@ def first_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule: string, verdict: string>")
 
 
+def telling_word(url: Column) -> Column:
+    """The first of ``TELLING_WORDS`` in a host or path; empty if there is none."""
+    return F.regexp_extract(url, rf"(?i)(?<![\p{{L}}])({'|'.join(TELLING_WORDS)})(?![\p{{L}}])", 1)
+
+
+def is_poor(html: Column) -> Column:
+    """Whether a page has little text, or much of it is symbols or repeated; null for a null page."""
+    blocks = F.split(F.regexp_replace(html, HIDDEN, "\n"), BLOCK_TAGS)
+    blocks = F.transform(blocks, lambda b: F.trim(F.regexp_replace(F.regexp_replace(b, "<[^>]*>", ""), "&nbsp;|&#160;", " ")))
+    blocks = F.filter(blocks, lambda b: b != "")
+
+    def judged(blocks: Column) -> Column:
+        text = F.regexp_replace(F.array_join(blocks, "\n"), r"&(?:amp|lt|gt|quot);", "&")
+        letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", ""))
+        return ((letters < MIN_LETTERS) | (letters < MIN_LETTER_SHARE * F.length(F.regexp_replace(text, r"\s+", "")))
+                | (F.size(blocks) - F.size(F.array_distinct(blocks)) > MAX_REPEATED_BLOCKS * F.size(blocks))
+                | text.rlike(ONE_WORD))
+
+    # An array of one keeps the paragraphs from being cut out again for each measure.
+    return F.when(html.isNotNull(), F.get(F.transform(F.array(blocks), judged), F.lit(0)))
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """Add ``template`` to distinct paths (host, segments, n, n_labelled, n_blocked)."""
     counts = [F.sum(c).alias(c) for c in ("n", "n_labelled", "n_blocked")]
@@ -88,28 +123,41 @@ def path_templates(paths: DataFrame) -> DataFrame:
     return tree
 
 
-def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
+def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The verdict ``allow`` or ``block`` for every row, with its host, path, rule and template.
 
-    A rule decides for the URLs that it fits and labels them for the templates;
-    the templates decide for the rest.  A template without labelled pages is
-    allowed.  A null URL, or one without ``://``, has an empty host and path.
-    Repeated rows are judged alike and count as often as they occur.  ``rules``
-    is a short hand-written list: each one becomes part of an expression.
+    A rule decides for the URLs that it fits; the templates decide for the rest.
+    They learn from all pages: one is labelled as blocked if its URL holds a
+    telling word or its ``html_col`` is poor, and a page without HTML has the
+    label of its rule, if any.  Hosts with too few labelled pages to be blocked by
+    themselves share a tree; those with a telling word in their names have another.
+    A template without labelled pages is allowed.  A null URL, or one without
+    ``://``, has an empty host and path, and no label.  Repeated rows are judged
+    alike and count as often as they occur.  ``rules`` is a short hand-written
+    list: each one becomes part of an expression.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
-    parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    poor = is_poor(F.col(html_col)) if html_col in pages.columns else F.lit(None).cast("boolean")
+    parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), poor.alias("poor"))
     segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "#"), "/"), lambda s: s != "")
     rows = (parts.withColumn("fit", first_rule(F.col("host"), F.col("path"), rules))
             .withColumn("segments", F.slice(segments, 1, DEPTH)))
-    paths = rows.groupBy("host", "segments").agg(
-        F.count("*").alias("n"), F.count("fit").alias("n_labelled"),
-        F.count_if(F.col("fit.verdict") == "block").alias("n_blocked"))
-    paths = path_templates(paths)
+    blocked = F.when(F.col("host") != "", F.when(telling_word(F.concat("host", "path")) != "", True)
+                     .otherwise(F.coalesce("poor", F.col("fit.verdict") == "block")))
+    paths = cut_lineage(rows.withColumn("blocked", blocked).groupBy("host", "segments").agg(
+        F.count("*").alias("n"), F.count("blocked").alias("n_labelled"), F.count_if("blocked").alias("n_blocked")))
+    few = F.sum("n_labelled") < PRIOR_PAGES
+    shared = F.when(telling_word(F.col("host")) != "", "*telling*").otherwise("*")
+    roots = paths.groupBy("host").agg(
+        F.when(few & (F.col("host") != ""), shared).otherwise(F.col("host")).alias("root"))
+    paths = paths.join(roots, "host")
+    tree = path_templates(paths.groupBy(F.col("root").alias("host"), "segments").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_labelled", "n_blocked")]))
     purity = (F.sum("n_blocked") + PRIOR_SHARE * PRIOR_PAGES) / (F.sum("n_labelled") + PRIOR_PAGES)
-    templates = paths.groupBy("template").agg(purity.alias("blocked_share"))
-    judged = paths.join(templates, "template").select("host", "segments", "template", "blocked_share")
+    templates = tree.groupBy("template").agg(purity.alias("blocked_share"))
+    judged = tree.join(templates, "template").select(F.col("host").alias("root"), "segments", "template", "blocked_share")
+    judged = paths.select("host", "root", "segments").join(judged, ["root", "segments"]).drop("root")
     method = F.when(F.col("blocked_share") > BLOCK_SHARE, "block").otherwise("allow")
     return (rows.join(judged, ["host", "segments"])
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
@@ -117,5 +165,5 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
+    """Allow or block every page by its URL, with templates learned from all pages."""
     return judge_urls(read(spark, data_dir, "pages"))

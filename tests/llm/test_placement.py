@@ -37,6 +37,31 @@ def test_templates_extend_labels_to_like_pages(spark):
     assert verdicts[7] == "allow" and verdicts[310] == "allow"
 
 
+def test_templates_block_pages_without_a_rule(spark):
+    """Invented pages: a shop of thin pages, a good site, and gambling hosts of two pages each."""
+    good = "<p>" + "</p><p>".join(f"Part {i} tells of matters that nobody had heard before." for i in range(9)) + "</p>"
+    rows = [(i, f"https://thin.org/offer/{i}", "<p>Buy now</p>") for i in range(20)]
+    rows += [(i, f"https://thin.org/about/{i}", good) for i in range(100, 120)]
+    rows += [(i, f"https://good{i // 2}.org/en/{i}", good) for i in range(200, 220)]
+    rows += [(i, f"https://www.{'casino' if i % 4 < 2 else 'poker'}-{i // 2}.org/en/{i}", good) for i in range(300, 310)]
+    rows += [(400, None, "<p>Buy now</p>")] * 20
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows) and {r["rule"] for r in found} == {None}
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {*range(20), *range(300, 310)}
+
+
+@pytest.mark.parametrize("html, poor", [
+    (None, None), ("", True), ("<script>" + "var text = 1; " * 50 + "</script>", True),
+    ("<p>" + "</p><p>".join(f"Part {i} tells of matters that nobody had heard before." for i in range(9)), False),
+    ("<p>" + "</p><p>".join("The same part tells of matters that nobody had heard." for i in range(9)), True),
+    ("<p>" + " ".join(f"word{i}%%%***" for i in range(90)), True),
+    ("<p>" + " ".join(f"word{i}" for i in range(90)) + " buy" * 20, True),
+])
+def test_poor_pages(spark, html, poor):
+    page = spark.createDataFrame([(html,)], "html string")
+    assert page.select(urls.is_poor(page["html"])).first()[0] is poor
+
+
 def test_shards_hold_equal_bytes_without_gaps(make_docs, mixed_rows):
     rows = [(i, "x" * (i * 37 % 900)) for i in range(1500)] + [(7, "same")] * 500 + [r for r in mixed_rows if len(r[1] or "") < 2000]
     found = sharding.shard_documents(make_docs(rows), 24, dimensions=("size", "found", "quality")).collect()
