@@ -12,6 +12,7 @@ All steps after the first grouping work on distinct paths with counts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,6 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-DEPTH = 4  # path segments that a template tells apart; what follows counts as one
 MAX_BRANCHES = 50  # beyond so many siblings, those with less than an equal share are variable
 SIMILAR_Z = 1.96  # standard errors within which two shares count as equal
 PRIOR_SHARE, PRIOR_PAGES = 0.1, 5  # smoothing: so many pages with this share of blocked ones
@@ -104,10 +104,20 @@ def is_poor(html: Column) -> Column:
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """Add ``template`` to distinct paths (host, segments, n, n_labelled, n_blocked)."""
+    """Add ``template`` to distinct paths (host, segments, n, n_labelled, n_blocked).
+
+    The tree grows by one level at a time.  A branch is done when none of its
+    paths has a further segment, or when a single path is left in it.
+    """
     counts = [F.sum(c).alias(c) for c in ("n", "n_labelled", "n_blocked")]
-    tree = cut_lineage(paths.withColumn("template", F.col("host")))
-    for depth in range(DEPTH):
+    tree, depth, done = cut_lineage(paths.withColumn("template", F.col("host"))), 0, []
+    while True:
+        grows = tree.groupBy("template").agg(((F.max(F.size("segments")) > depth) & (F.count("*") > 1)).alias("grows"))
+        tree = cut_lineage(tree.join(grows, "template"))
+        done.append(tree.filter("not grows").drop("grows"))
+        tree = tree.filter("grows").drop("grows")
+        if tree.isEmpty():
+            return reduce(DataFrame.unionByName, done)
         tree = tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(depth)), F.lit("")))
         branches = tree.groupBy("template", "segment").agg(*counts)
         nodes = branches.groupBy("template").agg(
@@ -118,9 +128,9 @@ def path_templates(paths: DataFrame) -> DataFrame:
         few = (F.col("n_branches") > MAX_BRANCHES) & (F.col("n") * F.col("n_branches") < F.col("all_n"))
         branch = F.when(few, "*").when(off <= SIMILAR_Z * error, "~").otherwise(F.col("segment"))
         named = branches.join(nodes, "template").select("template", "segment", branch.alias("branch"))
-        tree = cut_lineage(tree.join(named, ["template", "segment"])
-                           .withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch", "segment"))
-    return tree
+        tree = (tree.join(named, ["template", "segment"])
+                .withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch", "segment"))
+        depth += 1
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -142,7 +152,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), poor.alias("poor"))
     segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "#"), "/"), lambda s: s != "")
     rows = (parts.withColumn("fit", first_rule(F.col("host"), F.col("path"), rules))
-            .withColumn("segments", F.slice(segments, 1, DEPTH)))
+            .withColumn("segments", segments))
     blocked = F.when(F.col("host") != "", F.when(telling_word(F.concat("host", "path")) != "", True)
                      .otherwise(F.coalesce("poor", F.col("fit.verdict") == "block")))
     paths = cut_lineage(rows.withColumn("blocked", blocked).groupBy("host", "segments").agg(

@@ -50,6 +50,14 @@ def test_templates_block_pages_without_a_rule(spark):
     assert {r["page_id"] for r in found if r["verdict"] == "block"} == {*range(20), *range(300, 310)}
 
 
+def test_templates_tell_deep_paths_apart(spark):
+    rules = (urls.Rule("block", "shop.org", "/a/b/c/d/ads/1"), urls.Rule("allow", "shop.org", "/a/b/c/d/news/1"))
+    rows = [(i, f"http://shop.org/a/b/c/d/{'ads' if i % 2 else 'news'}/{i // 2}") for i in range(200, 480)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=rules).collect()
+    assert len(found) == len(rows)
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {i for i, _ in rows if i % 2}
+
+
 @pytest.mark.parametrize("html, poor", [
     (None, None), ("", True), ("<script>" + "var text = 1; " * 50 + "</script>", True),
     ("<p>" + "</p><p>".join(f"Part {i} tells of matters that nobody had heard before." for i in range(9)), False),
