@@ -4,7 +4,8 @@ Paragraphs that speak of licences are turned into hashed word n-grams, and a
 sparse logistic regression gives each licence family and ``unknown`` a
 probability.  A family counts only if its probability beats what paragraphs
 without a notice reach, and if the paragraph holds enough of one of the
-family's template notices.
+family's template notices.  Notices are often wrapped, so lines are joined up to
+the end of a sentence or a blank line first.
 """
 
 from __future__ import annotations
@@ -72,7 +73,13 @@ OTHER = [
 ]
 
 # What a paragraph must mention to be classified at all; every template does.
-CUES = r"licen[cs]e|copyright|rights reserved|redistribution|permission|public domain|\bcc[ -]?(?:by|0)\b"
+CUES = (r"licen[cs]e|copyright|rights[\s*#/;%-]+reserved|redistribution|permission|public[\s*#/;%-]+domain"
+        r"|\bcc[\s*#/;%-]*(?:by|0)\b")
+
+COMMENT_MARKS = r"^[\s*#/;%-]+"  # what comments put before each line
+SENTENCE_END = r"[\p{L}\p{N})\"”]{2}[.!?。]+[\s)\"”'*/]*$"
+# Longer runs of lines without a sentence end are read in pieces, each half in the next one too.
+LINES_PER_PIECE = 12
 
 BUCKETS = 4096
 MIN_TEMPLATE_SHARE = 0.6
@@ -123,37 +130,85 @@ def fit_classifier(spark: SparkSession) -> tuple[LogisticRegressionModel, list[s
     return model, families, max(0.3, min(0.9, reached))
 
 
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text as structs (paragraph, lines, inner).
+
+    ``paragraph`` is the number of the first line.  A paragraph ends with a
+    sentence at a line's end, or before a line without letters and digits.  The
+    lines of longer ones are also given one by one, as ``inner``.
+    """
+    def cut(s: Column) -> Column:
+        lines, kinds = s["lines"], s["kinds"]  # 0: blank, 1: goes on, 2: ends a sentence
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        kind = lambda i: F.coalesce(F.get(kinds, i), F.lit(0))
+        firsts = F.filter(numbers, lambda i: (kind(i) > 0) & (kind(i - 1) != 1))
+        lasts = F.filter(numbers, lambda i: (kind(i) > 0) & ((kind(i) == 2) | (kind(i + 1) == 0)))
+
+        def pieces(first: Column, last: Column) -> Column:
+            half = LINES_PER_PIECE // 2
+            joined = F.transform(F.sequence(first, F.greatest(first, last - half), F.lit(half)), lambda i: F.struct(
+                i.alias("paragraph"), F.slice(lines, i + 1, F.least(F.lit(LINES_PER_PIECE), last - i + 1)).alias("lines"),
+                F.lit(False).alias("inner")))
+            single = F.transform(F.sequence(first, last), lambda i: F.struct(
+                i.alias("paragraph"), F.slice(lines, i + 1, 1).alias("lines"), F.lit(True).alias("inner")))
+            return F.when(last > first, F.concat(joined, single)).otherwise(joined)
+
+        return F.flatten(F.zip_with(firsts, lasts, pieces))
+
+    def with_kinds(lines: Column) -> Column:
+        return F.struct(lines.alias("lines"), F.transform(lines, lambda x: F.when(~x.rlike(r"[\p{L}\p{N}]"), 0).when(
+            x.rlike(SENTENCE_END), 2).otherwise(1)).alias("kinds"))
+
+    # Arrays of one keep the lines from being split and judged again for each use.
+    return F.flatten(F.transform(F.transform(F.array(F.split(text, "\n")), with_kinds), cut))
+
+
+def joined_lines(lines: Column) -> Column:
+    return F.array_join(F.transform(lines, lambda x: F.regexp_replace(x, COMMENT_MARKS, "")), " ")
+
+
 def _template_triples() -> Column:
     return F.create_map(*[c for family, texts in sorted(TEMPLATES.items()) for c in (
         F.lit(family), F.array(*[triples(words(F.lit(t))) for t in texts]))])
 
 
+def _held_share(templates: Column, text_triples: Column) -> Column:
+    """The largest share of a template's triples that a text holds."""
+    return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect(t, text_triples)) / F.greatest(F.size(t), F.lit(1))))
+
+
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each paragraph that speaks of licences or rights.
 
-    Columns: doc_id, paragraph (its number among the text's lines, from 0),
+    Columns: doc_id, paragraph (the number of its first line in the text, from 0),
     family (``unknown`` if none is confirmed), probability of the most likely
     family, template_share (how much of a template notice the paragraph holds) and
-    notice (its text).  Null and empty texts have no paragraphs; repeated rows and
-    lines are reported each time.
+    notice (its text).  A line that holds a notice by itself is reported too, and
+    instead of the paragraph around it if that holds no more of the notice.  Null and empty texts have no paragraphs; repeated rows
+    and lines are reported each time, and a notice in two pieces of a very long
+    paragraph may be reported for both.
     """
     model, families, least = fit_classifier(docs.sparkSession)
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
             .filter(F.lower("text").rlike(CUES))
-            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
-            .filter(F.lower("notice").rlike(CUES)).withColumn("words", words(F.col("notice")))
+            .select("doc_id", F.inline(paragraphs(F.col("text")))).withColumn("joined", joined_lines(F.col("lines")))
+            .filter(F.lower("joined").rlike(CUES)).withColumn("words", words(F.col("joined")))
             .withColumn("ngrams", ngrams(F.col("words"))))
     features = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=BUCKETS, binary=True).transform(rows)
     scored = (model.transform(features)
               .withColumn("known", F.slice(vector_to_array("probability"), 2, len(families)))
               .withColumn("probability", F.array_max("known"))
               .withColumn("likely", F.get(F.lit(families[1:]), (F.array_position("known", F.col("probability")) - 1).cast("int"))))
-    share = F.array_max(F.transform(F.element_at(_template_triples(), F.col("likely")), lambda t: F.size(
-        F.array_intersect(t, triples(F.col("words")))) / F.greatest(F.size(t), F.lit(1))))
-    return (scored.withColumn("template_share", share)
+    own = F.element_at(_template_triples(), F.col("likely"))
+    every = F.flatten(F.map_values(_template_triples()))
+    by_line = F.exists("lines", lambda x: F.lower(x).rlike(CUES) & (
+        _held_share(own, triples(words(joined_lines(F.array(x))))) >= F.col("template_share")))
+    told = F.when(F.col("inner"), _held_share(every, triples(F.col("words"))) >= MIN_TEMPLATE_SHARE).when(
+        (F.size("lines") > 1) & (F.col("template_share") >= MIN_TEMPLATE_SHARE), ~by_line).otherwise(True)
+    return (scored.withColumn("template_share", _held_share(own, triples(F.col("words")))).filter(told)
             .select("doc_id", "paragraph", F.when((F.col("probability") >= least) & (
                 F.col("template_share") >= MIN_TEMPLATE_SHARE), F.col("likely")).otherwise(UNKNOWN).alias("family"),
-                "probability", "template_share", "notice"))
+                "probability", "template_share", F.array_join("lines", "\n").alias("notice")))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,21 @@ def test_license_notices(make_docs):
                       (7, "This work is licensed under the GNU General Public License, version 3.\nAll rights reserved.")])
     found = {(r["doc_id"], r["paragraph"]): r["family"] for r in licenses.find_notices(docs).collect()}
     assert found == {(1, 1): "MIT", (2, 0): "CC-BY-NC", (3, 0): "unknown", (7, 0): "GPL", (7, 1): "proprietary"}
+
+
+def test_wrapped_license_notices(make_docs):
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are\nmet:")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+           "file, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    prose = "\n".join(f"subject{i} follows part{i} and matter{i}" for i in range(40))
+    docs = make_docs([(1, f"A program.\n\n{gpl}\n\nIt runs."), (2, "/*\n * " + bsd.replace("\n", "\n * ") + "\n */"),
+                      (3, "-- " + mpl.replace("\n", "\n-- ")), (4, f"{prose}\nReleased under the MIT License.\n{prose}"),
+                      (5, f"{prose}\n{bsd}\n{prose}")])
+    found = [(r["doc_id"], r["paragraph"], r["family"]) for r in licenses.find_notices(docs).collect()]
+    assert sorted(f for f in found if f[0] < 5) == [(1, 2, "GPL"), (2, 1, "BSD"), (3, 0, "MPL-2.0"), (4, 40, "MIT")]
+    assert {f[2] for f in found if f[0] == 5} == {"BSD"}
