@@ -14,7 +14,8 @@ from sentiflow.operators.metrics import scores_from_counts
 from sentiflow.plans.pipeline import (all_predictions, batch_scores, features_for, labelled_posts,
                                       nine_scores)
 from sentiflow.plans import text_jobs
-from sentiflow.plans.score_job import score_log_lines
+from sentiflow.plans.score_job import read_score_log, score_log_lines
+from sentiflow.session import new_work_dir
 
 _KEYS = ["batch_id"]
 
@@ -85,10 +86,16 @@ def _coordinate(j: int):
     return F.coalesce(F.get(F.col("val"), F.array_position("idx", j).cast("int") - 1), F.lit(0.0))
 
 
-def kmeans_batch_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """batch_id, cluster, n_train, n_test, n_test_4: cluster sizes for both split sides."""
+def kmeans_batch_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """batch_id, cluster, n_train, n_test, n_test_4: cluster sizes for both split sides.
+
+    The centres are saved as a table in ``out_dir/centres`` (by default in a fresh
+    folder of the checkpoint root), and posts are assigned to the saved ones.
+    """
+    out_dir = out_dir or new_work_dir(spark, "batch-clusters")
     feats = features_for(spark, data_dir)
-    cents = km.fit_minibatch_kmeans(feats)
+    km.fit_minibatch_kmeans(feats).write.parquet(f"{out_dir}/centres")
+    cents = spark.read.parquet(f"{out_dir}/centres")
     test = km.assign_clusters(feats.where(~F.col("is_train")), cents)
     sizes = test.groupBy("batch_id", "cluster").agg(
         F.count("*").alias("n_test"),
@@ -139,9 +146,17 @@ def nine_score_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return nine_scores(table_scores(spark, data_dir))
 
 
-def write_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """batch_id, line: one score-log line per batch."""
-    return score_log_lines(nine_score_record(spark, data_dir))
+def write_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """batch_id, line: one score-log line per batch, as written.
+
+    Writes the score table to ``out_dir/scores`` and the log to
+    ``out_dir/score_log`` (by default in a fresh folder of the checkpoint root).
+    """
+    out_dir = out_dir or new_work_dir(spark, "score-log")
+    table_scores(spark, data_dir).write.parquet(f"{out_dir}/scores")
+    log = score_log_lines(nine_scores(spark.read.parquet(f"{out_dir}/scores")))
+    log.repartition("batch_id").write.partitionBy("batch_id").text(f"{out_dir}/score_log")
+    return read_score_log(spark, out_dir)
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:

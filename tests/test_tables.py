@@ -108,3 +108,17 @@ def test_scores_do_not_depend_on_partitioning(spark, small_dir):
         return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
 
     assert run(3) == run(11)
+
+
+def test_score_log_centres_and_rejected_lines_are_saved(spark, small_dir, table_dir):
+    log = classify.write_score_log(spark, small_dir, f"{table_dir}/log").collect()
+    scores = spark.read.parquet(f"{table_dir}/log/scores")
+    assert log and {r["batch_id"] for r in log} == {r["batch_id"] for r in scores.collect()}
+    assert all(len(r["line"].split()) == 9 for r in log)
+    sizes = classify.kmeans_batch_clusters(spark, small_dir, f"{table_dir}/clusters").collect()
+    centres = spark.read.parquet(f"{table_dir}/clusters/centres").collect()
+    assert sorted((r["batch_id"], r["cluster"], r["n_train"]) for r in sizes) == sorted(
+        (r["batch_id"], r["cluster"], r["n_rows"]) for r in centres)
+    parsed = reports.parse_score_log(spark, small_dir, f"{table_dir}/parsed").count()
+    rejected = spark.read.parquet(f"{table_dir}/parsed/rejected_lines").collect()
+    assert sum(r["n_lines"] - r["n_rejected"] for r in rejected) == parsed
