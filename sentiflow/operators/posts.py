@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow import CLASSES
+from sentiflow.operators.sequence import sequence_number
 
 
 def valid_posts(tweet_posts: DataFrame) -> DataFrame:
@@ -45,6 +46,24 @@ def drop_incomplete(tweet_posts: DataFrame) -> DataFrame:
     return valid_posts(tweet_posts)
 
 
+def with_lag(tweet_posts: DataFrame) -> DataFrame:
+    """row_id, batch_id, is_train, median_posted_at, lag_seconds of the valid posts.
+
+    The median of a batch is its middle ``posted_at``, the earlier of two; the
+    lag is how long before it a post was written.  Both are null where times
+    are missing.  The middle row is found by its number, which no task needs a
+    whole batch for.
+    """
+    posts = (tweet_posts.where(F.col("label").isin(*CLASSES) & F.col("text").isNotNull())
+             .select("row_id", "batch_id", "posted_at").distinct())
+    numbered = sequence_number(posts.where("posted_at IS NOT NULL"), ["batch_id"], ["posted_at", "row_id"])
+    middle = (numbered.groupBy("batch_id").agg(F.floor((F.count("*") + 1) / 2).alias("seq"))
+              .join(numbered, ["batch_id", "seq"]).select("batch_id", F.col("posted_at").alias("median_posted_at")))
+    lag = (F.unix_micros("median_posted_at") - F.unix_micros("posted_at")) / 1_000_000
+    return posts.join(middle, "batch_id", "left").select(
+        "row_id", "batch_id", is_train().alias("is_train"), "median_posted_at", lag.alias("lag_seconds"))
+
+
 def batch_inventory(tweet_posts: DataFrame) -> DataFrame:
     """Per batch: posts, valid posts, both split sides and whether it can be scored.
 

@@ -14,7 +14,7 @@ from sentiflow.operators.metrics import scores_from_counts
 from sentiflow.plans.pipeline import (all_predictions, batch_scores, features_for, labelled_posts,
                                       nine_scores)
 from sentiflow.plans import text_jobs
-from sentiflow.plans.score_job import read_score_log, score_log_lines
+from sentiflow.plans.score_job import save_scores, score_log_lines
 from sentiflow.session import new_work_dir
 
 _KEYS = ["batch_id"]
@@ -147,16 +147,14 @@ def nine_score_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """batch_id, line: one score-log line per batch, as written.
+    """batch_id, line: the line of each batch in the score log.
 
-    Writes the score table to ``out_dir/scores`` and the log to
-    ``out_dir/score_log`` (by default in a fresh folder of the checkpoint root).
+    Writes the score table to ``out_dir/scores`` and the text log, in order of
+    batch_id, to ``out_dir/score_log`` (by default in a fresh folder of the
+    checkpoint root).
     """
     out_dir = out_dir or new_work_dir(spark, "score-log")
-    table_scores(spark, data_dir).write.parquet(f"{out_dir}/scores")
-    log = score_log_lines(nine_scores(spark.read.parquet(f"{out_dir}/scores")))
-    log.repartition("batch_id").write.partitionBy("batch_id").text(f"{out_dir}/score_log")
-    return read_score_log(spark, out_dir)
+    return score_log_lines(nine_scores(save_scores(table_scores(spark, data_dir), out_dir)))
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,15 +107,23 @@ def nine_scores(scores: DataFrame, keys=("batch_id",)) -> DataFrame:
     return out.na.drop(subset=out.columns[len(keys):])
 
 
+def naive_bayes_rows(nb_model: DataFrame, keys=feat.DEFAULT_KEYS) -> DataFrame:
+    """Naive Bayes models as rows of a model table."""
+    return nb_model.select(*keys, F.lit("nb").alias("model"), F.col("label").alias("component"), "n_rows",
+                           F.lit(None).cast("double").alias("bias"), F.col("sums").alias("weights"))
+
+
+def linear_rows(linear: DataFrame, keys=feat.DEFAULT_KEYS) -> DataFrame:
+    """SGD and PA models as rows of a model table."""
+    return linear.select(*keys, "model", F.lit(0).alias("component"), "n_rows", "bias", "weights")
+
+
 def model_rows(nb_model: DataFrame, linear: DataFrame, centroids: DataFrame, keys=feat.DEFAULT_KEYS) -> DataFrame:
     """All four models as rows: keys, model, component, n_rows, bias, weights."""
     keys = list(keys)
-    rows_nb = nb_model.select(*keys, F.lit("nb").alias("model"), F.col("label").alias("component"),
-                              "n_rows", F.lit(None).cast("double").alias("bias"), F.col("sums").alias("weights"))
-    rows_lin = linear.select(*keys, "model", F.lit(0).alias("component"), "n_rows", "bias", "weights")
     rows_km = centroids.select(*keys, F.lit("kmeans").alias("model"), F.col("cluster").alias("component"),
                                "n_rows", F.lit(None).cast("double").alias("bias"), F.col("centroid").alias("weights"))
-    return rows_lin.unionByName(rows_nb).unionByName(rows_km)
+    return linear_rows(linear, keys).unionByName(naive_bayes_rows(nb_model, keys)).unionByName(rows_km)
 
 
 def fit_all(feats: DataFrame, keys=feat.DEFAULT_KEYS):

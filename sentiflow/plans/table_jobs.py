@@ -10,9 +10,6 @@ from sentiflow.plans.pipeline import features_for, fit_all, model_rows
 from sentiflow.plans.score_job import train_score_save
 from sentiflow.session import new_work_dir
 
-SCORE_COLUMNS = ["batch_id", "model", "n_train", "n_test", "accuracy", "f1", "precision",
-                 "f1_swapped", "precision_swapped"]
-
 
 def table_batch_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, tokenize, hash, IDF, split, train, save and score every batch of tweet_posts.
@@ -22,7 +19,7 @@ def table_batch_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     the score table.
     """
     out_dir = out_dir or new_work_dir(spark, "table-batch-scores")
-    return train_score_save(features_for(spark, data_dir), out_dir, materialise=False).select(*SCORE_COLUMNS)
+    return train_score_save(features_for(spark, data_dir), out_dir)
 
 
 def save_models(spark: SparkSession, data_dir: str, run_id: int = 0, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from sentiflow.functions import text as T
 from sentiflow.operators import features as feat
 from sentiflow.operators import posts as P
 from sentiflow.plans.pipeline import english_stop_words, features_for, labelled_posts, term_counts
-from sentiflow.session import cut_lineage
+from sentiflow.session import cut_lineage, new_work_dir, stored
 from sentiflow.sources.tables import read_table
 
 
@@ -32,6 +32,28 @@ def batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.batch_inventory(read_table(spark, data_dir, "tweet_posts"))
 
 
+def late_post_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per batch, posts written hours or days before the median post, and both split sides with and without them.
+
+    Late posts carry the words of another time into a batch; the report shows
+    how much they weigh there.  The late posts themselves (row_id, batch_id,
+    is_train, lag_seconds) go to ``out_dir``, by default a fresh folder of the
+    checkpoint root.
+    """
+    posts = stored(P.with_lag(read_table(spark, data_dir, "tweet_posts")))
+    hour, day = 3600, 86400
+    late = F.coalesce(F.col("lag_seconds") >= hour, F.lit(False))
+    (posts.where(late).select("row_id", "batch_id", "is_train", "lag_seconds")
+     .write.mode("overwrite").parquet(out_dir or new_work_dir(spark, "late-posts")))
+    return posts.groupBy("batch_id").agg(
+        F.max("median_posted_at").alias("median_posted_at"),
+        F.count_if(late & (F.col("lag_seconds") < day)).alias("n_late_hours"),
+        F.count_if(F.col("lag_seconds") >= day).alias("n_late_days"),
+        F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"),
+        F.count_if(F.col("is_train") & ~late).alias("n_train_kept"),
+        F.count_if(~F.col("is_train") & ~late).alias("n_test_kept"))
+
+
 def author_batch_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: valid posts, the most active author, its posts and share of the batch.
 

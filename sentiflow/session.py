@@ -56,6 +56,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df):
+    """``df`` written to the shared folder as Parquet and read back.
+
+    Like ``cut_lineage`` it survives lost executors, but readers take only the
+    columns they need.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 

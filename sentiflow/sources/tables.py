@@ -74,9 +74,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read one table of ``data_dir`` as a file stream with its declared schema.
 
-    The table may be one file, a folder of part files, or several files named
-    like it; files that are added later are picked up by later triggers.
+    The table may be one file, a folder of part files, or numbered files such
+    as ``feed_lines-3.parquet``; files that are added later are picked up by
+    later triggers.
     """
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet"))
+            .parquet(f"{data_dir.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"))
