@@ -110,14 +110,18 @@ def apply_idf(df: DataFrame, idf: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
 
 
 def dense(idx="idx", val="val", width: int = FEATURE_WIDTH) -> Column:
-    """Dense ARRAY<DOUBLE> of ``width`` from sparse index and value arrays.
+    """Dense ARRAY<DOUBLE> of ``width`` from sparse arrays of rising indices and their values.
 
-    Each coordinate looks its bucket up in the row's short index array.
+    Each value is put behind as many zeros as lie between its index and the one before.
     """
     i = F.col(idx) if isinstance(idx, str) else idx
     v = F.col(val) if isinstance(val, str) else val
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda j: F.coalesce(F.get(v, F.array_position(i, j).cast("int") - 1), F.lit(0.0)))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    before = F.concat(F.array(F.lit(-1)), i)  # one longer; the last has no value
+    runs = F.zip_with(F.zip_with(i, v, lambda at, value: F.struct(at.alias("at"), value.alias("value"))), F.slice(before, 1, F.size(i)),
+                      lambda e, last: F.concat(zeros(e["at"] - last - 1), F.array(e["value"])))
+    rest = zeros(width - 1 - F.element_at(before, -1))
+    return F.concat(F.flatten(runs), rest)
 
 
 def index_labels(posts: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:

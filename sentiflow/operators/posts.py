@@ -38,8 +38,14 @@ def with_split(posts: DataFrame, seed: int = 3500, train_percent: int = 80) -> D
     return posts.withColumn("is_train", is_train(seed, train_percent))
 
 
+def valid_post_keys(tweet_posts: DataFrame, *cols: str) -> DataFrame:
+    """row_id, batch_id and ``cols`` of the valid posts, for jobs that need no text: it is not shuffled."""
+    valid = F.col("label").isin(*CLASSES) & F.col("text").isNotNull()
+    return tweet_posts.where(valid).select("row_id", "batch_id", *cols).distinct()
+
+
 def split_train_test(tweet_posts: DataFrame) -> DataFrame:
-    return with_split(valid_posts(tweet_posts)).select("row_id", "batch_id", "is_train")
+    return with_split(valid_post_keys(tweet_posts))
 
 
 def drop_incomplete(tweet_posts: DataFrame) -> DataFrame:
@@ -54,8 +60,7 @@ def with_lag(tweet_posts: DataFrame) -> DataFrame:
     are missing.  The middle row is found by its number, which no task needs a
     whole batch for.
     """
-    posts = (tweet_posts.where(F.col("label").isin(*CLASSES) & F.col("text").isNotNull())
-             .select("row_id", "batch_id", "posted_at").distinct())
+    posts = valid_post_keys(tweet_posts, "posted_at")
     numbered = sequence_number(posts.where("posted_at IS NOT NULL"), ["batch_id"], ["posted_at", "row_id"])
     middle = (numbered.groupBy("batch_id").agg(F.floor((F.count("*") + 1) / 2).alias("seq"))
               .join(numbered, ["batch_id", "seq"]).select("batch_id", F.col("posted_at").alias("median_posted_at")))
@@ -71,9 +76,8 @@ def batch_inventory(tweet_posts: DataFrame) -> DataFrame:
     row-level flags, so no join is needed.
     """
     valid = F.col("label").isin(*CLASSES) & F.col("text").isNotNull()
-    rows = (tweet_posts.select("row_id", "batch_id", "label", "text")
-            .distinct()
-            .select("batch_id", valid.alias("valid"), is_train().alias("train"), "label"))
+    rows = (tweet_posts.select("row_id", "batch_id", "label", valid.alias("valid")).distinct()
+            .select("batch_id", "valid", is_train().alias("train"), "label"))
     as_long = lambda cond: F.sum(F.when(cond, 1).otherwise(0)).cast("long")
     out = rows.groupBy("batch_id").agg(
         F.count("*").alias("n_rows"),

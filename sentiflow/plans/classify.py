@@ -161,7 +161,7 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, row_id, text (cleaned), label, prediction of naive Bayes on test posts."""
     feats = features_for(spark, data_dir)
     preds = nb.predict_naive_bayes(feats.where(~F.col("is_train")), nb.fit_naive_bayes(feats))
-    texts = labelled_posts(spark, data_dir).select("row_id", clean_col("text").alias("text"))
+    texts = labelled_posts(spark, data_dir).where("NOT is_train").select("row_id", clean_col("text").alias("text"))
     return preds.join(texts, "row_id").select("batch_id", "row_id", "text", "label", "prediction")
 
 

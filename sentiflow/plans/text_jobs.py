@@ -124,7 +124,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, label, n, label_index (most frequent label 0.0)."""
-    return feat.index_labels(_posts(spark, data_dir))
+    return feat.index_labels(P.valid_post_keys(read_table(spark, data_dir, "tweet_posts"), "label"))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Invariants of the jobs over the smallest given tables."""
 
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as S
 
-from sentiflow.plans import classify, feed_jobs, reports, saved, text_jobs
+from sentiflow.plans import classify, experiments, feed_jobs, reports, saved, table_jobs, text_jobs
+from sentiflow.operators import models as M
+from sentiflow.plans.mllib_jobs import per_batch_accuracy
+from sentiflow.sources.tables import SCHEMAS
 
 
 def test_valid_posts_unique_and_labelled(spark, small_dir):
@@ -122,3 +127,56 @@ def test_score_log_centres_and_rejected_lines_are_saved(spark, small_dir, table_
     parsed = reports.parse_score_log(spark, small_dir, f"{table_dir}/parsed").count()
     rejected = spark.read.parquet(f"{table_dir}/parsed/rejected_lines").collect()
     assert sum(r["n_lines"] - r["n_rejected"] for r in rejected) == parsed
+
+
+def test_each_batch_gets_its_own_mllib_model(spark):
+    """Two batches made up for the test, in which the same bucket speaks for opposite labels."""
+    rows = [(batch, i, i % 5 > 0, float((i + batch) % 2), Vectors.sparse(4, [i % 2], [1.0])) for batch in (7, 10) for i in range(60)]
+    rows.append((11, 0, True, 1.0, Vectors.sparse(4, [0], [1.0])))  # nothing to test on
+    schema = (S.StructType().add("batch_id", "long").add("row_id", "long").add("is_train", "boolean").add("y", "double")
+              .add("features", VectorUDT()))
+    for kind in ("logistic", "tree"):
+        found = per_batch_accuracy(spark.createDataFrame(rows, schema), kind)
+        assert dict(found.dtypes)["batch_id"] == "bigint"
+        assert sorted(tuple(r) for r in found.collect()) == [(7, 48, 12, 1.0), (10, 48, 12, 1.0)]
+
+
+def test_counting_jobs_shuffle_no_text(spark, small_dir):
+    for job in (text_jobs.batch_inventory, text_jobs.split_train_test, text_jobs.index_labels, text_jobs.late_post_report):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.split("\n") if "HashAggregate" in line and "text#" in line]
+
+
+def test_saved_models_are_read_back_and_replaced_by_batch(spark, small_dir, table_dir):
+    first = table_jobs.save_models(spark, small_dir, run_id=3, out_dir=table_dir).collect()
+    expected = {(r["batch_id"], r["label"]): r["n_rows"] for r in classify.fit_naive_bayes(spark, small_dir).collect()}
+    assert {(r["batch_id"], r["component"]): r["n_rows"] for r in first if r["model"] == "nb"} == expected
+    batch_id = first[0]["batch_id"]
+    row = spark.createDataFrame([(3, batch_id, "nb", 0, 5, None, [1.0])], M.MODELS_DDL)
+    M.save_models(row, table_dir)
+    second = M.read_models(spark, table_dir).collect()
+    assert [tuple(r) for r in second if r["batch_id"] == batch_id] == [(3, batch_id, "nb", 0, 5, None, [1.0])]
+    assert sorted(r for r in second if r["batch_id"] != batch_id) == sorted(r for r in first if r["batch_id"] != batch_id)
+
+
+def test_experiments_score_like_tables_in_their_batches(spark, small_dir, table_dir):
+    """Each run's scores are those of a table whose posts are numbered and cut into batches of the run's size."""
+    posts = spark.read.parquet(f"{small_dir}/tweet_posts.parquet")
+    ids = sorted(r["row_id"] for r in text_jobs.drop_incomplete(spark, small_dir).collect())[:90]
+    posts = posts.where(posts["row_id"].isin(ids)).toPandas()
+    runs = [(1, "a", 25, True, 512, None), (2, "b", 40, False, 512, None), (3, "c", 25, None, 512, None)]
+    words = spark.read.parquet(f"{small_dir}/stop_words.parquet")
+
+    def write(folder, batch_of, stop_words):
+        table = posts.assign(batch_id=[batch_of(i) for i in posts["row_id"]])
+        spark.createDataFrame(table, SCHEMAS["tweet_posts"]).write.parquet(f"{folder}/tweet_posts.parquet")
+        stop_words.write.parquet(f"{folder}/stop_words.parquet")
+
+    write(table_dir, lambda i: 0, words)
+    spark.createDataFrame(runs, SCHEMAS["experiment_runs"]).write.parquet(f"{table_dir}/experiment_runs.parquet")
+    found = experiments.run_experiments(spark, table_dir).collect()
+    for run_id, _, size, removal, _, _ in runs:
+        folder = f"{table_dir}/run-{run_id}"
+        write(folder, lambda i: ids.index(i) // size, words if removal in (True, None) else words.limit(0))
+        expected = classify.table_scores(spark, folder).select("batch_id", "model", "n_train", "n_test", "accuracy", "f1_swapped", "precision_swapped")
+        assert sorted(tuple(r)[1:] for r in found if r["run_id"] == run_id) == sorted(tuple(r) for r in expected.collect())
