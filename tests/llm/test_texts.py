@@ -1,7 +1,9 @@
 """Operators that judge or score each text."""
 
 import math
+import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -42,6 +44,24 @@ def test_line_rules(line, fault):
     assert quality.line_fault(line) == fault
 
 
+@pytest.mark.parametrize("width", [50, 70, 100])
+def test_wrapped_prose_is_judged_like_unwrapped(width):
+    # Sentences made up for the test; like German ones they have capitals inside, and few commas.
+    rng = random.Random(width)
+    words = ["the", "Garden", "wall", "of", "old", "Stone", "keeps", "a", "narrow", "path", "and", "Water", "behind", "its", "gate"]
+    sentences = [" ".join(rng.choice(words) + str(rng.randint(0, 99)) for _ in range(rng.randint(9, 28))).capitalize() + "." for _ in range(25)]
+    prose = " ".join(sentences)
+    wrapped = textwrap.fill(prose, width)
+    assert sum(quality.line_fault(line) is not None for line in wrapped.split("\n")) > 3
+    assert quality.judge(prose)["kept"] and quality.judge(wrapped)["kept"]
+    assert quality.judge(wrapped)["text"] == wrapped
+    # Without any punctuation it is a list of words, wrapped or not.
+    for text in (prose, wrapped):
+        assert not quality.judge(text.replace(".", ""))["kept"]
+    menu = "\n".join(["Home | News | Sports | About us"] * 30)
+    assert quality.judge(f"{menu}\n{wrapped}")["text"] == wrapped
+
+
 def test_clean_documents_stay_and_lose_only_failing_lines(make_docs):
     menu = "Home | News | Sports | About us"
     docs = make_docs([(1, PROSE), (2, f"{menu}\n{PROSE}"), (3, "\n".join([menu] * 30)), (4, None), (5, ""), (1, PROSE)])
