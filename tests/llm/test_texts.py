@@ -183,6 +183,38 @@ def test_license_notices(make_docs):
     assert found == {(1, 1): "MIT", (2, 0): "CC-BY-NC", (3, 0): "unknown", (7, 0): "GPL", (7, 1): "proprietary"}
 
 
+# Common headers, and sentences that name a licence without granting it.
+HEADERS = {
+    "LGPL": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+            "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+    "AGPL": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\n"
+            "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.",
+    "GPL": "This program is free software; you can redistribute it and/or modify it\nunder the terms of the GNU General Public License as published by the\n"
+           "Free Software Foundation; either version 2 of the License, or (at your\noption) any later version.",
+    "BSD": "Copyright (c) 2019, The Example Authors\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+           "copyright notice and this permission notice appear in all copies.",
+    "EPL": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at"
+           " https://www.eclipse.org/legal/epl-2.0/",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC-BY-ND": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-SA": "This article is licensed under CC BY-NC-SA 4.0.",
+    "proprietary": "Copyright 2020 Example Press. All rights reserved.",
+}
+DENIED = ["This file is not licensed under the Apache License, Version 2.0.", "The library is no longer released under the MIT License.",
+          "She lost her fishing license and had to pay a fine."]
+
+
+def test_license_headers(make_docs):
+    rows = [*enumerate([*HEADERS.values(), *DENIED])]
+    found = {}
+    for r in licenses.find_notices(make_docs(rows)).collect():
+        found.setdefault(r["doc_id"], set()).add(r["family"])
+    assert [found[i] for i, _ in rows] == [{family} for family in HEADERS] + [{"unknown"}] * len(DENIED)
+    assert licenses.find_notices(make_docs(rows).limit(0)).collect() == []
+
+
 def test_wrapped_license_notices(make_docs):
     gpl = ("This program is free software: you can redistribute it and/or modify\n"
            "it under the terms of the GNU General Public License as published by\n"
