@@ -10,12 +10,13 @@ begin with the right pair are compared word by word.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.tables import free_name, read
+from sentiflow.llm.tables import free_name, read, stored
 
 WINDOW = 10
 # Benchmark words held in memory by one search; larger benchmarks are searched for in several passes.
@@ -76,11 +77,11 @@ def passage_tables(items: list[tuple[str | None, str | None]], window: int = WIN
     return [PassageTables(passages, length) for length, passages in sorted(by_length.items())]
 
 
-def find_passages(text: str | None, tables: list[PassageTables], before: dict | None = None) -> dict:
-    """Word spans and items found in one text, joined with what earlier passes found."""
+def find_passages(text: str | None, tables: list[PassageTables]) -> dict:
+    """Word spans and items found in one text."""
     words = words_of(text)
-    spans = [(s["start"], s["end"]) for s in before["spans"]] if before else []
-    items = set(before["items"]) if before else set()
+    spans: list[tuple[int, int]] = []
+    items: set[str | None] = set()
     for table in tables:
         for end, found in table.search(words):
             items |= found
@@ -88,14 +89,23 @@ def find_passages(text: str | None, tables: list[PassageTables], before: dict |
                 spans[-1] = spans[-1][0], max(end, spans[-1][1])
             else:
                 spans.append((end - table.length, end))
-    merged: list[list[int]] = []
+    return {"n_words": len(words), "spans": merged_spans(spans), "items": sorted(i for i in items if i is not None)}
+
+
+def merged_spans(spans: list[tuple[int, int]]) -> list[dict]:
+    merged: list[dict] = []
     for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(end, merged[-1][1])
+        if merged and start <= merged[-1]["end"]:
+            merged[-1]["end"] = max(end, merged[-1]["end"])
         else:
-            merged.append([start, end])
-    return {"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in merged],
-            "items": sorted(i for i in items if i is not None)}
+            merged.append({"start": start, "end": end})
+    return merged
+
+
+def joined_findings(findings: list[dict]) -> dict:
+    """What several searches found in one text, as one."""
+    return {"n_words": findings[0]["n_words"], "spans": merged_spans([(s["start"], s["end"]) for f in findings for s in f["spans"]]),
+            "items": sorted({i for f in findings for i in f["items"]})}
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, out: str = "found", text_col: str = "text",
@@ -105,30 +115,38 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, out: str = "found", tex
 
     ``spans`` are merged runs of words, ``items`` the ids, as text, of the items
     that have a window there.  Null texts have no words; an item whose id is null
-    marks its spans but is not listed.  Repeated items count once.  The benchmark
-    is read in parts of about ``words_per_pass`` words, each sent to the tasks by
-    itself, so memory does not grow with its size.
+    marks its spans but is not listed.  Repeated items count once, repeated rows
+    get equal results, and texts of any length are searched whole.  An empty
+    table of documents gives an empty one, and an empty benchmark marks nothing.
+
+    The benchmark is read in parts of about ``words_per_pass`` words.  A task
+    holds one part at a time: each further part is searched for in a job of its
+    own, which stores what it found by the digest of the text, so memory does not
+    grow with the benchmark.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).distinct()
     size = items.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
     parts = 1 + size // (5 * words_per_pass)
 
-    def searching(part: int):
+    def found_in(part: int) -> Column:
         chosen = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         tables = passage_tables([(r["item"], r["text"]) for r in chosen], window)
-
-        def first(texts: pa.Array) -> pa.Array:
-            return pa.array((find_passages(t.as_py(), tables) for t in texts), FOUND)
-
-        def again(texts: pa.Array, found: pa.Array) -> pa.Array:
-            return pa.array((find_passages(t.as_py(), tables, f.as_py()) for t, f in zip(texts, found)), FOUND)
-
-        return first if part == 0 else again
-
-    found: Column = F.arrow_udf(searching(0), FOUND_DDL)(F.col(text_col))
-    for part in range(1, parts):
-        found = F.arrow_udf(searching(part), FOUND_DDL)(F.col(text_col), found)
-    return docs.withColumn(out, found)
+        return F.arrow_udf(lambda texts: pa.array((find_passages(t.as_py(), tables) for t in texts), FOUND), FOUND_DDL)(F.col(text_col))
+
+    marked = docs.withColumn(out, found_in(0))
+    if parts == 1:
+        return marked
+    digest, more = free_name(marked, "digest"), free_name(marked, "more")
+    texts = docs.select(F.sha2(text_col, 256).alias(digest), text_col)
+    hits = [stored(texts.select(digest, found_in(part).alias(more)).filter(F.size(f"{more}.spans") > 0).dropDuplicates([digest]))
+            for part in range(1, parts)]
+    hits = reduce(DataFrame.union, hits).groupBy(digest).agg(F.collect_list(more).alias(more))  # one entry for each part at most
+
+    def join(one: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((joined_findings([f.as_py(), *(o.as_py() or ())]) for f, o in zip(one, others)), FOUND)
+
+    return (marked.withColumn(digest, F.sha2(text_col, 256)).join(hits, digest, "left")
+            .withColumn(out, F.arrow_udf(join, FOUND_DDL)(out, more)).select(*marked.columns))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

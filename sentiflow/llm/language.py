@@ -95,7 +95,8 @@ def identify(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE) -> Col
     every task.  The score is 1 for a perfect match of ranks and 0 if no n-gram
     is known.  Texts that are null or have no letter, and all texts if nothing
     was learned, are ``und`` with score 0.  Equal distances go to the language
-    that sorts first.
+    that sorts first.  Texts of any length are read whole, and each is judged by
+    itself, so repeated rows get equal results; no other column is read.
     """
     rows = profiles.toPandas().sort_values(["lang", "ngram"])
     known = [(lang, g["ngram"].to_numpy(np.uint64), g["rank"].to_numpy(np.int64)) for lang, g in rows.groupby("lang")]

@@ -74,7 +74,8 @@ def pack_documents(docs: DataFrame, size: Column, id_col: str = "doc_id", length
     is the piece's first token in its document, ``offset`` its place in the
     sequence, ``capacity`` the sequence's final length.  Documents of no tokens
     take no place.  Repeated rows are packed as often as they occur.  Rows are
-    dealt out evenly, whatever their ids, and each task packs its own share.
+    dealt out evenly, whatever their ids, and each task packs its own share.  An
+    empty table gives an empty one.
     """
     most = max(lengths)
     sizes = docs.select(F.col(id_col).cast("long").alias("doc_id"), size.cast("long").alias("size"))

@@ -281,6 +281,7 @@ def remove_repeats(docs: DataFrame, out: str = "repeats", id_col: str = "doc_id"
     document if its start is smaller; a null id comes last.  Rows with the same id
     do not precede each other: of equal strings at equal starts none is removed.
     A null text counts as empty and stays null; texts under ``LENGTH`` bytes stay whole.
+    An empty table gives an empty one.
     """
     doc, text_hash, places = (free_name(docs, n) for n in ("doc", "text_hash", "places"))
     keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)),

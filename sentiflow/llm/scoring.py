@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.counting import Counts
-from sentiflow.llm.tables import byte_views, groups_of_bytes, id_remainder, read
+from sentiflow.llm.tables import byte_views, free_name, groups_of_bytes, id_remainder, read
 from sentiflow.llm.words import END, MARGIN, START, joined, word_keys
 from sentiflow.session import cut_lineage
 
@@ -141,8 +141,9 @@ def score_texts(docs: DataFrame, counts: DataFrame, text_col: str = "text",
 
     ``score`` is the context-tree model's log10 probability of the lower-cased
     text and its end; a null text is empty.  ``base_score`` is the word model's.
-    Each row is scored by itself, so repeated rows get equal scores.  Without
-    training texts all bits are even and no word is known.
+    Each row is scored by itself, so repeated rows get equal scores, and columns
+    named like the five are replaced.  Without training texts all bits are even
+    and no word is known; an empty table gives an empty one.
     """
     spark = docs.sparkSession
     words, ends = counts.filter("kind = 'word'"), counts.filter((F.col("kind") == "byte") & (F.col("key") % 256 == END))
@@ -184,19 +185,20 @@ def score_texts(docs: DataFrame, counts: DataFrame, text_col: str = "text",
         views = byte_views(column)
         return pa.array((r for a, b in groups_of_bytes(views) for r in one_group(views[a:b])), SCORES)
 
+    row, own, known, log = (free_name(docs, n) for n in ("_row", "_own", "_known", "_log"))
     scored = cut_lineage(docs.select(*[c for c in docs.columns if c != text_col],
-                                     F.monotonically_increasing_id().alias("_row"),
-                                     F.arrow_udf(texts, SCORES_DDL)(F.col(text_col)).alias("_s")))
-    rare = (scored.select("_row", F.explode("_s.rare").alias("key")).groupBy("_row", "key").agg(F.count("*").alias("times"))
-            .join(words.select("key", "n"), "key", "left").groupBy("_row")
-            .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("_known"),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + WORD_SMOOTHING) / floor)).alias("_log")))
-    return (scored.join(rare, "_row", "left")
-            .withColumns({"n_tokens": F.col("_s.n_tokens"),
-                          "n_known": F.col("_s.n_known") + F.coalesce("_known", F.lit(0)),
+                                     F.monotonically_increasing_id().alias(row),
+                                     F.arrow_udf(texts, SCORES_DDL)(F.col(text_col)).alias(own)))
+    rare = (scored.select(F.col(row).alias("row"), F.explode(f"{own}.rare").alias("key")).groupBy("row", "key")
+            .agg(F.count("*").alias("times")).join(words.select("key", "n"), "key", "left").groupBy(F.col("row").alias(row))
+            .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias(known),
+                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + WORD_SMOOTHING) / floor)).alias(log)))
+    return (scored.join(rare, row, "left")
+            .withColumns({"n_tokens": F.col(f"{own}.n_tokens"),
+                          "n_known": F.col(f"{own}.n_known") + F.coalesce(known, F.lit(0)),
                           "train_tokens": F.lit(train_tokens).cast("long"),
-                          "base_score": F.col("_s.base") + F.coalesce("_log", F.lit(0.0)), "score": F.col("_s.score")})
-            .drop("_row", "_s", "_known", "_log"))
+                          "base_score": F.col(f"{own}.base") + F.coalesce(log, F.lit(0.0)), "score": F.col(f"{own}.score")})
+            .drop(row, own, known, log))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

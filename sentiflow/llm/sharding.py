@@ -119,6 +119,7 @@ def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS, dimensions: tuple
     null in a dimension stands first.  Rows with equal metadata are told apart by
     a hash of their id, text and a row number, so one source or repeated row may
     hold most of the table.  ``slot`` numbers the rows of a shard from 0 without gaps.
+    An empty table gives an empty one, and columns not named here are not read.
     """
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     kinds = {c: "string" if t == "string" else "number" for c, t in docs.dtypes}

@@ -321,7 +321,8 @@ def group_similar(docs: DataFrame, out: str = "similar", id_col: str = "doc_id",
     ``component_id`` is the smallest id that links lead to.  Rows with a null or
     blank text have no shingles, link with nothing and have their own id.  A null
     id counts as the largest one; a group of only such rows has a null component.
-    Exactly one row of each group is ``first``, also if rows or ids repeat.
+    Exactly one row of each group is ``first``, also if rows or ids repeat.  An
+    empty table gives an empty one.
     """
     def sets(column: pa.Array) -> pa.Array:
         kind = pa.struct([("size", pa.int64()), ("class", pa.int64())])

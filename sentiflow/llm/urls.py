@@ -144,7 +144,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     themselves share a tree; those with a telling word in their names have another.
     A template without labelled pages is allowed.  A null URL, or one without
     ``://``, has an empty host and path, and no label.  Repeated rows are judged
-    alike and count as often as they occur.  ``rules`` is a short hand-written
+    alike and count as often as they occur, an empty table gives an empty one, and
+    columns not named here are not read.  ``rules`` is a short hand-written
     list: each one becomes part of an expression.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))

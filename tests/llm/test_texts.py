@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sentiflow.llm import contamination, language, licenses, quality, scoring
 from sentiflow.llm.tables import read
@@ -155,7 +156,8 @@ def test_mixed_bits_by_the_recursive_definition():
 def test_word_scores_by_definition(spark, make_docs, mixed_rows, frequent_words):
     docs = make_docs(mixed_rows)
     counts = scoring.count_events(docs.filter("doc_id % 2 = 0").select("text"))
-    found = scoring.score_texts(docs.select("doc_id", "quality", "text"), counts, frequent_words=frequent_words)
+    clashing = docs.select("doc_id", "quality", "text", *[F.lit(n).alias(n) for n in ("_row", "_s", "_known", "_log", "key", "score")])
+    found = scoring.score_texts(clashing, counts, frequent_words=frequent_words)
 
     def tokens(text):
         return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
