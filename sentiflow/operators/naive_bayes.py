@@ -82,18 +82,28 @@ def wide_model(model: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
         pick(4, F.log("prior")).alias("lp4"), pick(4, lt).alias("lt4"))
 
 
+MODEL_PARTS = ("lp0", "lt0", "lp4", "lt4")
+
+
+def log_score(label: int):
+    """The log score of one class for a row joined with its ``wide_model``."""
+    return F.col(f"lp{label}") + dot_sparse(F.col(f"lt{label}"))
+
+
 def class_scores(rows: DataFrame, model: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Add ``score_0`` and ``score_4``, the log scores of both classes; null for a class that the model lacks.
 
     Only batches with a model are scored (inner join on the per-batch model row).
     """
     return (rows.join(wide_model(model, keys), list(keys))
-            .withColumn("score_0", F.col("lp0") + dot_sparse(F.col("lt0")))
-            .withColumn("score_4", F.col("lp4") + dot_sparse(F.col("lt4")))
-            .drop("lp0", "lt0", "lp4", "lt4"))
+            .withColumns({"score_0": log_score(0), "score_4": log_score(4)}).drop(*MODEL_PARTS))
 
 
 def predict_naive_bayes(rows: DataFrame, model: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
-    """Add ``prediction``: the class with the highest log score; ties go to 0, and a lone class wins."""
-    pred = F.when(F.col("score_0").isNull() | (F.col("score_4") > F.col("score_0")), F.lit(4)).otherwise(F.lit(0))
-    return class_scores(rows, model, keys).withColumn("prediction", pred).drop("score_0", "score_4")
+    """Add ``prediction``: the class with the higher log score; ties go to 0, and a lone class wins.
+
+    Only batches with a model are scored, and each score is computed once.
+    """
+    pred = (F.when(F.col("lt4").isNull(), F.lit(0)).when(F.col("lt0").isNull(), F.lit(4))
+            .when(log_score(4) > log_score(0), F.lit(4)).otherwise(F.lit(0)))
+    return rows.join(wide_model(model, keys), list(keys)).withColumn("prediction", pred).drop(*MODEL_PARTS)
