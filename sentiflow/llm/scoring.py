@@ -1,11 +1,10 @@
 """Language-model scores of documents by context-tree weighting.
 
-The model predicts a text byte by byte, and each byte bit by bit.  For every
-bit there is a tree of contexts: none, the last byte, the last two, the last
-three.  Each context holds a Krichevsky-Trofimov estimate from its counts in
-the training texts, and context-tree weighting mixes the estimates of all
-depths by how well they coded those texts.  Counts are gathered by Spark; the
-mixed probabilities make one table of fixed size, which every task gets.
+The model predicts a text byte by byte, and each byte bit by bit, from the
+bytes before it (see ``context_tree``).  Its contexts are rows of a table that
+grows with the texts.  Tasks work out the parts of the trees below the last two
+bytes; the small rest above them is shared by all.  The most frequent events
+then go to every task that scores texts, and all others are joined.
 
 A word model (each word's share of the training words, smoothed) gives a
 second score to compare with.
@@ -17,117 +16,103 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.llm import context_tree as tree
 from sentiflow.llm.counting import Counts
 from sentiflow.llm.tables import byte_views, free_name, groups_of_bytes, id_remainder, read
-from sentiflow.llm.words import END, MARGIN, START, joined, word_keys
+from sentiflow.llm.words import END, START, joined, word_keys
 from sentiflow.session import cut_lineage
 
 FOLDS, HELD_OUT_FOLD = 10, 0
-DEPTH = MARGIN  # bytes of context
 WORD_SMOOTHING = 0.1
-# Words whose counts every task holds; those of rarer words are joined.
-FREQUENT_WORDS = 500_000
+# Byte events and words that every task holds; rarer ones are joined.
+FREQUENT = 1_500_000
+# Events whose trees a task works out at once, if their last two context bytes do not have more.
+EVENTS_AT_ONCE = 500_000
 
 
-def _context_classes() -> np.ndarray:
-    """The 32 classes of bytes that contexts tell apart: 26 letters, blanks, digits, marks, and three beyond ASCII."""
-    classes = np.full(256, 28)
-    classes[97:123] = np.arange(26)
-    classes[[9, 10, 11, 12, 13, 32]] = 26
-    classes[48:58] = 27
-    classes[0x80:0xC0] = 29
-    classes[0xC0:0xFE] = 30
-    classes[[START, END]] = 31
-    return classes
+def _keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The byte events of a buffer and their places, then its words and theirs.  Words are negative, events are not."""
+    at = np.flatnonzero(data != START)
+    words, begins = word_keys(data)
+    return tree.byte_events(data)[at], at, words | np.int64(-2**63), begins
 
 
-CLASSES, N_CLASSES = _context_classes(), 32
-N_CONTEXTS = N_CLASSES**DEPTH
-
-
-def byte_events(data: np.ndarray) -> np.ndarray:
-    """For each byte a code of its context and itself; start marks get the code of their own place."""
-    classes = CLASSES[data]
-    codes = np.zeros(len(data), np.int64)
-    for back in range(DEPTH, 0, -1):
-        codes[back:] = codes[back:] * N_CLASSES + classes[:-back]
-    return codes * 256 + data
-
-
-def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {"byte": Counts(), "word": Counts()}
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    learned, others = Counts(), Counts()
     for batch in batches:
+        learn = batch.column(1).to_numpy(zero_copy_only=False)
         views = byte_views(batch.column(0))
-        for first, beyond in groups_of_bytes(views):
-            data, _ = joined(views[first:beyond])
-            totals["byte"].add(byte_events(data)[data != START])
-            totals["word"].add(word_keys(data)[0])
-    for kind, counts in totals.items():
+        for counts, side in ((learned, learn), (others, ~learn)):
+            chosen = [view for view, use in zip(views, side) if use]
+            for first, beyond in groups_of_bytes(chosen):
+                events, _, words, _ = _keys(joined(chosen[first:beyond], tree.DEPTH)[0])
+                counts.add(events)
+                counts.add(words)
+    for counts, share in ((learned, 1), (others, 0)):
         keys, n = counts.merge()
-        yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), pa.array(keys), pa.array(n)],
-                                         ["kind", "key", "n"])
-
-
-def count_events(texts: DataFrame) -> DataFrame:
-    """Counts (kind, key, n) of bytes in context and of words over all texts of a one-column frame."""
-    return cut_lineage(texts.mapInArrow(_count_events, "kind string, key long, n long")
-                       .groupBy("kind", "key").agg(F.sum("n").alias("n")))
-
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n * share), pa.array(n)], ["key", "n", "seen"])
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """ln(gamma(x)) for x > 0 by Stirling's series, after moving x up by 8."""
-    y = x + 8
-    rising = x.copy()
-    for k in range(1, 8):
-        rising *= x + k
-    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(rising)
 
+def count_keys(texts: DataFrame) -> DataFrame:
+    """Count (key, n, seen) the byte events and words of (text, learn) rows: ``n`` in texts to learn from, ``seen`` in all."""
+    return cut_lineage(texts.mapInArrow(_count_keys, "key long, n long, seen long")
+                       .groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
 
-def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability that the Krichevsky-Trofimov estimate gives to the counted bits."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
-
-def mixed_bit(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The probability of a one bit in each full context, mixed over all depths.
-
-    The counts have one axis per context byte, farthest first, then one for
-    the bits already known.
-    """
-    counts = [(zeros, ones)]
-    for _ in range(DEPTH):
-        counts.append(tuple(c.sum(axis=0) for c in counts[-1]))
-    own = [_log_kt(*c) for c in counts]
-    coded, stay = own[0], []
-    for estimate in own[1:]:
-        below = coded.sum(axis=0)
-        coded = np.logaddexp(estimate, below) - np.log(2)
-        stay.append(np.exp(estimate - np.log(2) - coded))
-    p = (counts[0][1] + 0.5) / (counts[0][0] + counts[0][1] + 1)
-    # The recursion runs from the deepest context up: each level keeps its own estimate with weight ``stay``.
-    for (zero, one), weight in zip(counts[1:], stay):
-        p = weight * (one + 0.5) / (zero + one + 1) + (1 - weight) * p
-    return p
-
-
-def byte_table(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each byte in each context, by event code."""
-    counts = np.zeros(N_CONTEXTS * 256, np.float64)
-    counts[keys] = n
-    table = np.zeros((N_CONTEXTS, 1), np.float32)
-    for bit in range(8):
-        parts = counts.reshape([N_CLASSES] * DEPTH + [2**bit, 2, -1])
-        ones = []
-        for known in range(0, 2**bit, 8):  # a few of the possible beginnings of the byte at a time
-            halves = parts[..., known:known + 8, :, :].sum(axis=-1)
-            ones.append(mixed_bit(halves[..., 0], halves[..., 1]).reshape(N_CONTEXTS, -1))
-        one = np.concatenate(ones, axis=1)
-        both = np.stack((np.log10(1 - one), np.log10(one)), axis=-1, dtype=np.float32, casting="same_kind")
-        table = (table[:, :, None] + both).reshape(N_CONTEXTS, -1)
-    return table.ravel()
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Regroup the columns of sorted events so that no part of the trees is divided."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append([column.to_numpy() for column in batch.columns])
+        size += len(waiting[-1][0])
+        if size >= EVENTS_AT_ONCE:
+            columns = [np.concatenate(c) for c in zip(*waiting)]
+            parts = columns[0] >> tree.PART_SHIFT
+            cut = np.searchsorted(parts, parts[-1])  # the last part may go on
+            if cut:
+                yield [c[:cut] for c in columns]
+            waiting, size = [[c[cut:] for c in columns]], len(parts) - cut
+    if size:
+        yield [np.concatenate(c) for c in zip(*waiting)]
+
+
+def _top_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for events, n, _ in _whole_parts(batches):
+        for top, *_ in tree.bit_trees(events, n):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in top], list(top._fields))
+
+
+def event_scores(counts: DataFrame) -> DataFrame:
+    """The log10 probability (key, seen, log) of each counted byte event under the tree of those to learn from."""
+    events = counts.filter("key >= 0")
+    # Checkpoints keep partitions and their order, so both passes find whole parts.
+    events = cut_lineage(events.repartition(F.shiftright("key", tree.PART_SHIFT)).sortWithinPartitions("key"))
+    tops = events.mapInArrow(_top_contexts, "node long, zeros double, ones double, coded double").toArrow().sort_by("node")
+    tops = tree.Contexts(*(tops[name].to_numpy() for name in tree.Contexts._fields))
+    _, _, fixed, share = tree.climb(tops, tree.TOP)
+    above = counts.sparkSession.sparkContext.broadcast((tops.node, fixed, share))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, seen in _whole_parts(batches):
+            log = tree.log_probabilities(keys, n, *above.value)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen), pa.array(log)], ["key", "seen", "log"])
+
+    return events.mapInArrow(scores, "key long, seen long, log double")
+
+
+def _most_seen(logs: DataFrame, most: int) -> pa.Table:
+    """The keys seen most often, ``most`` at most, in order; keys seen equally often are taken together or not at all."""
+    held, least = 0, None
+    for row in logs.groupBy("seen").agg(F.count("*").alias("keys")).orderBy(F.desc("seen")).toLocalIterator():
+        held += row["keys"]
+        if held > most:
+            break
+        least = row["seen"]
+    chosen = logs.filter(F.col("seen") >= least) if least else logs.limit(0)
+    return chosen.select("key", "known", "log").toArrow().sort_by("key")
 
 
 SCORES = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
@@ -135,75 +120,73 @@ SCORES = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base",
 SCORES_DDL = "n_tokens long, n_known long, base double, score double, rare array<long>"
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, text_col: str = "text",
-                frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """Add n_tokens, n_known, train_tokens, base_score and score to ``docs``, using ``counts`` of training texts.
+def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
+    """Add n_tokens, n_known, train_tokens, base_score and score to ``docs``, having learned from its rows where ``learn`` is true.
 
     ``score`` is the context-tree model's log10 probability of the lower-cased
     text and its end; a null text is empty.  ``base_score`` is the word model's.
     Each row is scored by itself, so repeated rows get equal scores, and columns
-    named like the five are replaced.  Without training texts all bits are even
-    and no word is known; an empty table gives an empty one.
+    named like the five are replaced.  Without texts to learn from all bits are
+    even and no word is known; an empty table gives an empty one.
     """
-    spark = docs.sparkSession
-    words, ends = counts.filter("kind = 'word'"), counts.filter((F.col("kind") == "byte") & (F.col("key") % 256 == END))
-    n_texts = ends.agg(F.sum("n")).first()[0] or 0
-    sizes = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
-    train_tokens, vocabulary, held, least = n_texts, int(n_texts > 0), 0, None
-    for row in sizes.toLocalIterator():
-        train_tokens, vocabulary = train_tokens + row["n"] * row["words"], vocabulary + row["words"]
-        held += row["words"]
-        if held <= frequent_words:
-            least = row["n"]
+    counts = count_keys(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")))
+    is_word, is_end = F.col("key") < 0, (F.col("key") >= 0) & (F.col("key") % 256 == END)
+    n_words, n_different, n_texts = (x or 0 for x in counts.agg(
+        F.sum(F.when(is_word, F.col("n"))), F.count_if(is_word & (F.col("n") > 0)), F.sum(F.when(is_end, F.col("n")))).first())
+    train_tokens, vocabulary = n_words + n_texts, n_different + (n_texts > 0)
     floor = train_tokens + WORD_SMOOTHING * (vocabulary + 1)
-    frequent = (words.filter(F.col("n") >= least) if least else words.limit(0)).select("key", "n").toArrow()
-    frequent = frequent.sort_by("key")
-    bytes_seen = counts.filter("kind = 'byte'").select("key", "n").toArrow()
-    model = spark.sparkContext.broadcast({
-        "bytes": byte_table(bytes_seen["key"].to_numpy(), bytes_seen["n"].to_numpy()),
-        "words": np.append(frequent["key"].to_numpy(), 2**63 - 1),
-        "log": np.append(np.log10((frequent["n"].to_numpy() + WORD_SMOOTHING) / floor), 0.0)})
     end_log = float(np.log10((n_texts + WORD_SMOOTHING) / floor))
+    words = counts.filter(is_word).select("key", "seen", (F.col("n") > 0).cast("long").alias("known"),
+                                          F.log10((F.col("n") + WORD_SMOOTHING) / floor).alias("log"))
+    logs = cut_lineage(words.unionByName(event_scores(counts).withColumn("known", F.lit(0).cast("long"))))
+    held = _most_seen(logs, frequent)
+    model = docs.sparkSession.sparkContext.broadcast((np.append(held["key"].to_numpy(), 2**63 - 1),
+                                                      np.append(held["known"].to_numpy(), 0), np.append(held["log"].to_numpy(), 0.0)))
 
     def one_group(views: list[np.ndarray]) -> Iterator[dict]:
-        tables = model.value
-        data, starts = joined(views)
-        score = np.add.reduceat(np.where(data == START, 0, tables["bytes"][byte_events(data)]), starts, dtype=np.float64)
-        keys, at = word_keys(data)
-        place = np.searchsorted(tables["words"], keys)
-        found = tables["words"][place] == keys
-        doc = np.searchsorted(starts, at, side="right") - 1
-        n_words = np.bincount(doc, minlength=len(views))
-        n_found = np.bincount(doc[found], minlength=len(views))
-        base = np.bincount(doc[found], tables["log"][place[found]], minlength=len(views))
-        rare = np.split(keys[~found], np.cumsum(n_words - n_found)[:-1])
+        table, known, log = model.value
+        data, starts = joined(views, tree.DEPTH)
+        events, event_at, words, word_at = _keys(data)
+        sums, rare = [], []
+        for keys, at in ((events, event_at), (words, word_at)):
+            doc, place = np.searchsorted(starts, at, side="right") - 1, np.searchsorted(table, keys)
+            found = table[place] == keys
+            sums.append([np.bincount(doc, x, len(views)) for x in (np.ones(len(doc)), known[place] * found, log[place] * found)])
+            rare.append((doc[~found], keys[~found]))
+        (_, _, score), (n_words, n_known, base) = sums
+        doc, keys = (np.concatenate(c) for c in zip(*rare))
+        keys = np.split(keys[np.argsort(doc, kind="stable")], np.cumsum(np.bincount(doc, minlength=len(views)))[:-1])
         for i in range(len(views)):
-            yield {"n_tokens": int(n_words[i]) + 1, "n_known": int(n_found[i] + (n_texts > 0)),
-                   "base": float(base[i]) + end_log, "score": float(score[i]), "rare": rare[i].tolist()}
+            yield {"n_tokens": int(n_words[i]) + 1, "n_known": int(n_known[i]) + (n_texts > 0), "base": base[i] + end_log,
+                   "score": score[i], "rare": keys[i]}
 
     def texts(column: pa.Array) -> pa.Array:
         views = byte_views(column)
         return pa.array((r for a, b in groups_of_bytes(views) for r in one_group(views[a:b])), SCORES)
 
-    row, own, known, log = (free_name(docs, n) for n in ("_row", "_own", "_known", "_log"))
+    row, own, more = (free_name(docs, n) for n in ("_row", "_own", "_more"))
     scored = cut_lineage(docs.select(*[c for c in docs.columns if c != text_col],
                                      F.monotonically_increasing_id().alias(row),
                                      F.arrow_udf(texts, SCORES_DDL)(F.col(text_col)).alias(own)))
+    is_word = F.col("key") < 0
     rare = (scored.select(F.col(row).alias("row"), F.explode(f"{own}.rare").alias("key")).groupBy("row", "key")
-            .agg(F.count("*").alias("times")).join(words.select("key", "n"), "key", "left").groupBy(F.col("row").alias(row))
-            .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias(known),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + WORD_SMOOTHING) / floor)).alias(log)))
+            .agg(F.count("*").alias("times")).join(logs, "key").groupBy(F.col("row").alias(row))
+            .agg(F.struct(F.sum(F.col("times") * F.col("known")).alias("known"),
+                          F.sum(F.when(is_word, F.col("times") * F.col("log"))).alias("base"),
+                          F.sum(F.when(~is_word, F.col("times") * F.col("log"))).alias("score")).alias(more)))
+
+    def total(first: str, second: str) -> Column:
+        return F.col(f"{own}.{first}") + F.coalesce(F.col(f"{more}.{second}"), F.lit(0))
+
     return (scored.join(rare, row, "left")
-            .withColumns({"n_tokens": F.col(f"{own}.n_tokens"),
-                          "n_known": F.col(f"{own}.n_known") + F.coalesce(known, F.lit(0)),
+            .withColumns({"n_tokens": F.col(f"{own}.n_tokens"), "n_known": total("n_known", "known"),
                           "train_tokens": F.lit(train_tokens).cast("long"),
-                          "base_score": F.col(f"{own}.base") + F.coalesce(log, F.lit(0.0)), "score": F.col(f"{own}.score")})
-            .drop(row, own, known, log))
+                          "base_score": total("base", "base"), "score": total("score", "score")})
+            .drop(row, own, more))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under models of the documents outside the held-out fold."""
-    docs = read(spark, data_dir, "documents")
     held_out = id_remainder("doc_id", FOLDS) == HELD_OUT_FOLD
-    counts = count_events(docs.filter(~held_out).select("text"))
-    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), counts)
+    docs = read(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, ~F.col("held_out"))

@@ -6,7 +6,6 @@ import numpy as np
 
 from sentiflow.llm.hashing import mix, prefix_sums, substring_hashes
 
-MARGIN = 3  # start marks before each text
 END, START = 0xFF, 0xFE  # bytes that UTF-8 never uses: after a text, and before it
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[65:91] += 32
@@ -14,11 +13,11 @@ IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[9, 10, 11, 12, 13, 32, END, START]] = True
 
 
-def joined(views: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased texts in one buffer, each between start marks and an end mark, and where each begins."""
-    lead, end = np.full(MARGIN, START, np.uint8), np.full(1, END, np.uint8)
+def joined(views: list[np.ndarray], margin: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased texts in one buffer, each between ``margin`` start marks and an end mark, and where each begins."""
+    lead, end = np.full(margin, START, np.uint8), np.full(1, END, np.uint8)
     data = np.concatenate([part for view in views for part in (lead, view, end)])
-    sizes = np.array([len(view) + MARGIN + 1 for view in views])
+    sizes = np.array([len(view) + margin + 1 for view in views])
     return LOWER_CASE[data], np.cumsum(sizes) - sizes
 
 

@@ -4,13 +4,13 @@ import math
 import random
 import re
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sentiflow.llm import contamination, language, licenses, quality, scoring
+from sentiflow.llm import contamination, context_tree, language, licenses, quality, scoring
 from sentiflow.llm.tables import read
 
 PROSE = " ".join(f"Subject{i} follows part{i}, and matter{i} ends." for i in range(12))
@@ -121,43 +121,57 @@ def test_no_benchmark_leaves_all_documents(spark, make_docs):
     assert contamination.keep_uncontaminated(docs, benchmark).count() == 2
 
 
-def test_byte_probabilities_sum_to_one():
-    data, _ = scoring.joined([np.frombuffer(b"the thin thing thinks", np.uint8)])
-    keys, n = np.unique(scoring.byte_events(data)[data != scoring.START], return_counts=True)
-    table = scoring.byte_table(keys, n).reshape(-1, 256).astype(float)
-    assert np.allclose((10**table).sum(axis=1), 1, atol=1e-4)
+def coded_by_definition(bits, depth=0):
+    """Probability of bits, given as (context from the nearest byte on, bit), under the weighted tree below a context."""
+    zeros, ones = (sum(bit == side for _, bit in bits) for side in (0, 1))
+    own = math.exp(math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)) / math.pi
+    if depth == context_tree.DEPTH or not bits:
+        return own
+    below = {context[depth] for context, _ in bits}
+    return own / 2 + math.prod(coded_by_definition([b for b in bits if b[0][depth] == byte], depth + 1) for byte in below) / 2
 
 
-def test_mixed_bits_by_the_recursive_definition():
-    rng = np.random.default_rng(2)
-    shape = (scoring.N_CLASSES,) * scoring.DEPTH
-    zeros, ones = np.zeros(shape), np.zeros(shape)
-    for _ in range(40):
-        at = tuple(rng.integers(0, 2, scoring.DEPTH))
-        (ones if rng.random() < 0.7 else zeros)[at] += 1
+def test_tree_scores_by_the_recursive_definition(spark, monkeypatch):
+    # Texts made up for the test.
+    learned, others = ["the thin thing", "Then a thén", None, "the thin"], ["this thing thé", "", "xyz thin", None]
+    depth = context_tree.DEPTH
 
-    def coded(a, b):
-        """Probability of all counted bits under the weighted tree below a node."""
-        kt = math.exp(math.lgamma(a.sum() + 0.5) + math.lgamma(b.sum() + 0.5) - math.lgamma(a.sum() + b.sum() + 1)) / math.pi
-        if a.ndim == 0:
-            return kt
-        return kt / 2 + math.prod(coded(a[..., i], b[..., i]) for i in range(a.shape[-1])
-                                  if a[..., i].sum() + b[..., i].sum()) / 2
+    def bits(text):
+        data = bytes([254] * depth) + text.lower().encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield (k, data[i] >> (8 - k)), (data[i - depth:i][::-1], data[i] >> (7 - k) & 1)
 
-    found = scoring.mixed_bit(zeros[..., None], ones[..., None])[..., 0]
-    before = coded(zeros, ones)
-    for at in [(0, 0, 0), (1, 0, 1), (1, 1, 1)]:
-        more = ones.copy()
-        more[at] += 1
-        assert found[at] == pytest.approx(coded(zeros, more) / before, rel=1e-6)
+    trees = defaultdict(list)
+    for text in learned:
+        for tree, bit in bits(text or ""):
+            trees[tree].append(bit)
+    docs = spark.createDataFrame([(t, k < len(learned)) for k, t in enumerate(learned + others)], "text string, learn boolean")
+    docs = docs.withColumn("copy", F.col("text")).repartition(3)
+    monkeypatch.setattr(scoring, "EVENTS_AT_ONCE", 5)
+    for frequent in (0, 20, 1000):
+        for r in scoring.score_texts(docs, F.col("learn"), frequent=frequent).collect():
+            expected = sum(math.log10(coded_by_definition(trees[tree] + [bit]) / coded_by_definition(trees[tree]))
+                           for tree, bit in bits(r["copy"] or ""))
+            assert r["score"] == pytest.approx(expected, rel=1e-6)
 
 
-@pytest.mark.parametrize("frequent_words", [1000, 3])
-def test_word_scores_by_definition(spark, make_docs, mixed_rows, frequent_words):
+def test_more_texts_give_more_contexts(spark, small_dir):
+    docs = read(spark, small_dir, "documents").select("text", F.lit(True).alias("learn"))
+    few, all_of_them = (scoring.count_keys(d).filter("key >= 0").count() for d in (docs.limit(20), docs))
+    assert all_of_them > 2 * few
+
+
+def test_tree_beats_words_on_held_out_texts(spark, mid_dir):
+    found = scoring.document_scores(spark, mid_dir).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > found[1]
+
+
+@pytest.mark.parametrize("frequent", [100_000, 300])
+def test_word_scores_by_definition(make_docs, mixed_rows, frequent):
     docs = make_docs(mixed_rows)
-    counts = scoring.count_events(docs.filter("doc_id % 2 = 0").select("text"))
-    clashing = docs.select("doc_id", "quality", "text", *[F.lit(n).alias(n) for n in ("_row", "_s", "_known", "_log", "key", "score")])
-    found = scoring.score_texts(clashing, counts, frequent_words=frequent_words)
+    clashing = docs.select("doc_id", "quality", "text", *[F.lit(n).alias(n) for n in ("_row", "_own", "_more", "known", "log", "key", "score")])
+    found = scoring.score_texts(clashing, F.col("doc_id") % 2 == 0, frequent=frequent)
 
     def tokens(text):
         return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
@@ -173,7 +187,7 @@ def test_word_scores_by_definition(spark, make_docs, mixed_rows, frequent_words)
 
 def test_scores_without_training_texts(make_docs):
     docs = make_docs([(1, "ab"), (2, None)])
-    found = scoring.score_texts(docs, scoring.count_events(docs.limit(0).select("text")))
+    found = scoring.score_texts(docs, F.lit(False))
     assert {r["doc_id"]: round(r["score"] / math.log10(2)) for r in found.collect()} == {1: -24, 2: -8}
 
 
