@@ -29,3 +29,25 @@ class Counts:
             self.keys, self.n = keys[first], np.add.reduceat(n, first)
             self.waiting, self.n_waiting = [], 0
         return self.keys, self.n
+
+
+SLOT_BITS = 22
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
+
+
+def key_slots(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """A hash table of the places of ``keys``; of those that share a slot the one seen most often has it."""
+    slots, order = np.zeros(2**SLOT_BITS, np.int32), np.argsort(seen, kind="stable")
+    slots[_slot(keys[order])] = order
+    return slots
+
+
+def places(wanted: np.ndarray, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Where the ``wanted`` stand in the sorted ``keys``, or would stand; only those that miss their slot are searched for."""
+    found = slots[_slot(wanted)]
+    missed = np.flatnonzero(keys[found] != wanted)
+    found[missed] = np.searchsorted(keys, wanted[missed])
+    return found

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import context_tree as tree
-from sentiflow.llm.counting import Counts
+from sentiflow.llm.counting import Counts, key_slots, places
 from sentiflow.llm.tables import byte_views, free_name, groups_of_bytes, id_remainder, read
 from sentiflow.llm.words import END, START, joined, word_keys
 from sentiflow.session import cut_lineage
@@ -112,7 +112,7 @@ def _most_seen(logs: DataFrame, most: int) -> pa.Table:
             break
         least = row["seen"]
     chosen = logs.filter(F.col("seen") >= least) if least else logs.limit(0)
-    return chosen.select("key", "known", "log").toArrow().sort_by("key")
+    return chosen.toArrow().sort_by("key")
 
 
 SCORES = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
@@ -140,16 +140,19 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", frequent
                                           F.log10((F.col("n") + WORD_SMOOTHING) / floor).alias("log"))
     logs = cut_lineage(words.unionByName(event_scores(counts).withColumn("known", F.lit(0).cast("long"))))
     held = _most_seen(logs, frequent)
-    model = docs.sparkSession.sparkContext.broadcast((np.append(held["key"].to_numpy(), 2**63 - 1),
-                                                      np.append(held["known"].to_numpy(), 0), np.append(held["log"].to_numpy(), 0.0)))
+    # The last place is for keys that would stand after all others.
+    keys, seen, known, log = (np.append(held[name].to_numpy(), last) for name, last in (
+        ("key", 2**63 - 1), ("seen", 0), ("known", 0), ("log", 0.0)))
+    model = docs.sparkSession.sparkContext.broadcast((keys, key_slots(keys, seen), known, log))
 
     def one_group(views: list[np.ndarray]) -> Iterator[dict]:
-        table, known, log = model.value
+        table, slots, known, log = model.value
         data, starts = joined(views, tree.DEPTH)
+        owner = np.repeat(np.arange(len(views)), np.diff(np.append(starts, len(data))))
         events, event_at, words, word_at = _keys(data)
         sums, rare = [], []
         for keys, at in ((events, event_at), (words, word_at)):
-            doc, place = np.searchsorted(starts, at, side="right") - 1, np.searchsorted(table, keys)
+            doc, place = owner[at], places(keys, table, slots)
             found = table[place] == keys
             sums.append([np.bincount(doc, x, len(views)) for x in (np.ones(len(doc)), known[place] * found, log[place] * found)])
             rare.append((doc[~found], keys[~found]))
