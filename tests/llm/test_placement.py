@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,21 @@ def test_packing_places_every_token_once(make_docs, mixed_rows):
         assert {r["capacity"] for r in pieces} == {min(c for c in lengths if c >= end)}
 
 
+def test_each_piece_goes_where_it_fits_best():
+    rng, lengths = np.random.default_rng(4), (64, 256, 1024)
+    sizes = np.sort(np.minimum(rng.geometric(0.01, 600), 1024))[::-1]
+    free = {}
+    for size, sequence in zip(sizes.tolist(), packing.pack(sizes, lengths)[0].tolist()):
+        room = [f for f in free.values() if f >= size]
+        if room:
+            assert free[sequence] == min(room)
+        else:
+            assert sequence not in free
+            free[sequence] = min((c for c in lengths if c >= size), key=lambda c: packing.sequence_cost(c) / (
+                size + packing.EXPECTED_FILL * (c - size)))
+        free[sequence] -= size
+
+
 def test_packing_fills_sequences(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(3000)) + 1).alias("n"))
     found = packing.pack_documents(docs, F.col("n"))

@@ -5,6 +5,7 @@ import random
 import re
 import textwrap
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -78,6 +79,30 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_languages_by_the_definition_of_out_of_place(spark, make_docs, mixed_rows):
+    size = 60
+
+    def ranks(texts):
+        counts = Counter()
+        for text in texts:
+            runs = groupby(f"\n{text or ''}\n", str.isalpha)
+            letters = "".join("".join(c.lower()[0] for c in run) if is_word else "\x01" for is_word, run in runs)
+            if len(letters) > 1:
+                counts.update(letters[i:i + n] for n in (1, 2, 3) for i in range(len(letters) - n + 1))
+        return {g: rank for rank, g in enumerate(sorted(counts, key=lambda g: (-counts[g], len(g), g))[:size])}
+
+    labelled = [("aa", t) for _, t in mixed_rows[:20]] + [("bb", t) for _, t in mixed_rows[20:40]] + [("cc", "Thé wheel, the wheel.")]
+    known = {lang: ranks(t for own, t in labelled if own == lang) for lang in ("aa", "bb", "cc")}
+    profiles = language.fit_profiles(spark.createDataFrame(labelled, "lang string, text string"), size=size)
+    docs = make_docs(mixed_rows)
+    for r in docs.withColumn("found", language.identify(docs["text"], profiles, size)).collect():
+        own = ranks([r["text"]])
+        distances = [(sum(abs(profile[g] - rank) if g in profile else size for g, rank in own.items()), lang)
+                     for lang, profile in known.items()]
+        expected = (min(distances)[1], 1 - min(distances)[0] / (size * len(own))) if own else ("und", 0)
+        assert (r["found"]["lang"], r["found"]["score"]) == (expected[0], pytest.approx(expected[1]))
+
+
 def test_languages_of_odd_texts(spark, make_docs):
     labelled = spark.createDataFrame([("aa", "abab abba baab"), ("zz", "zyzy yzzy"), ("aa", None), (None, "zz")],
                                      "lang string, text string")
