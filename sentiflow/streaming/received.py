@@ -20,6 +20,7 @@ from sentiflow.plans.pipeline import english_stop_words
 from sentiflow.plans.score_job import SCORE_COLUMNS
 from sentiflow.session import new_work_dir
 from sentiflow.sources.lines import line_numbers, read_lines
+from sentiflow.sources.tables import FILES_PER_TRIGGER
 from sentiflow.streaming.common import path_exists, run, start, write_trigger
 from sentiflow.streaming.feed_stream import current_scores, feed_line_stream, score_trigger
 
@@ -64,7 +65,7 @@ def second_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_socket_scores(spark: SparkSession, data_dir: str, out_dir: str, host: str = "localhost", port: int = 6100,
-                        trigger: str = "1 second", max_files_per_trigger: int = 1000) -> list[StreamingQuery]:
+                        trigger: str = "1 second", max_files_per_trigger: int = FILES_PER_TRIGGER) -> list[StreamingQuery]:
     """Receive, store and score the lines of a socket until the two returned queries are stopped.
 
     ``second_scores`` reads the results.  Started again with the same
@@ -82,7 +83,7 @@ def start_socket_scores(spark: SparkSession, data_dir: str, out_dir: str, host:
 
 
 def received_line_scores(spark: SparkSession, data_dir: str, lines: DataFrame | None = None, out_dir: str | None = None,
-                         max_files_per_trigger: int = 1000) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Store and score all lines that a stream has to offer, then stop: the scores per second of arrival and model.
 
     ``lines`` is a stream with payload, received_at and, if it has one, line_id;

@@ -17,7 +17,7 @@ from sentiflow.operators.posts import CLASSES
 from sentiflow.plans.overall import KEYS, train_overall_model
 from sentiflow.plans.pipeline import english_stop_words
 from sentiflow.session import new_work_dir
-from sentiflow.sources.tables import read_stream_table
+from sentiflow.sources.tables import FILES_PER_TRIGGER, read_stream_table
 from sentiflow.streaming.common import newest_of_each, path_exists, read_triggers, run, write_trigger
 
 PREDICTIONS_DDL = "request_id bigint, received_at timestamp, prediction int"
@@ -38,7 +38,7 @@ def hour_of(time: str) -> Column:
 
 
 def live_sentiment_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """hour, n_requests, n_positive, share_positive of the requests so far.
 
     Trains naive Bayes once on all labelled posts, unless ``out_dir`` has the
@@ -77,7 +77,7 @@ def hashtags(text: Column) -> Column:
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: str | None = None,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """day, tag, n_posts, n_authors, n_positive, share_positive: how much each hashtag is used, by how many, in which mood.
 
     Each trigger stores one small row per post and tag, and a post that is
