@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Whitespace as the tokenizer and the link rule see it: space, tab, newline,
 # vertical tab, form feed and carriage return (Java's \s).
 _WS = "[ \\t\\n\\x0B\\f\\r]"
+_WS_CHARS = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -25,17 +26,17 @@ def strip_mentions(c) -> Column:
 
 def strip_hash_signs(c) -> Column:
     """Remove every '#', keeping the tag word."""
-    return F.regexp_replace(_col(c), "#", "")
+    return F.replace(_col(c), F.lit("#"), F.lit(""))
 
 
 def strip_retweet_marks(c) -> Column:
     """Remove every capital 'RT', also inside words, left to right without overlap."""
-    return F.regexp_replace(_col(c), "RT", "")
+    return F.replace(_col(c), F.lit("RT"), F.lit(""))
 
 
 def strip_colons(c) -> Column:
     """Remove every ':' (U+003A only)."""
-    return F.regexp_replace(_col(c), ":", "")
+    return F.replace(_col(c), F.lit(":"), F.lit(""))
 
 
 def strip_urls(c) -> Column:
@@ -54,11 +55,14 @@ def tokenize(c) -> Column:
     A leading separator or two adjacent ones give empty tokens; trailing empty
     tokens are dropped, so '' gives [''] and a blank text gives [].
     """
-    low = F.lower(_col(c))
-    trimmed = F.regexp_replace(low, _WS + r"+\z", "")
-    return (F.when(low == F.lit(""), F.array(F.lit("")))
-            .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, _WS, -1)))
+    def parts(low: Column) -> Column:
+        trimmed = F.rtrim(low, F.lit(_WS_CHARS))
+        return (F.when(low == F.lit(""), F.array(F.lit("")))
+                .when(trimmed == F.lit(""), F.array().cast("array<string>"))
+                .otherwise(F.split(trimmed, _WS, -1)))
+
+    # As the argument of a function the text is cleaned once, not at each place that uses it.
+    return F.get(F.transform(F.array(F.lower(_col(c))), parts), 0)
 
 
 def remove_stopwords(tokens, words: list[str]) -> Column:

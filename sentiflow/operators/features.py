@@ -109,14 +109,14 @@ def apply_idf(df: DataFrame, idf: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
             .withColumn("val", weighted).drop("_idf"))
 
 
-def dense(idx="idx", val="val", width: int = FEATURE_WIDTH) -> Column:
+def dense(idx="idx", val="val", width: int = FEATURE_WIDTH, fill: float = 0.0) -> Column:
     """Dense ARRAY<DOUBLE> of ``width`` from sparse arrays of rising indices and their values.
 
-    Each value is put behind as many zeros as lie between its index and the one before.
+    Each value is put behind as many zeros (or ``fill``) as lie between its index and the one before.
     """
     i = F.col(idx) if isinstance(idx, str) else idx
     v = F.col(val) if isinstance(val, str) else val
-    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    zeros = lambda n: F.array_repeat(F.lit(fill), n)
     before = F.concat(F.array(F.lit(-1)), i)  # one longer; the last has no value
     runs = F.zip_with(F.zip_with(i, v, lambda at, value: F.struct(at.alias("at"), value.alias("value"))), F.slice(before, 1, F.size(i)),
                       lambda e, last: F.concat(zeros(e["at"] - last - 1), F.array(e["value"])))

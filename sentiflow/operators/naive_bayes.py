@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow import FEATURE_WIDTH
-from sentiflow.operators.features import DEFAULT_KEYS, long_counts
+from sentiflow.operators.features import DEFAULT_KEYS, dense, long_counts
 
 ALPHA = 0.4
 
@@ -21,18 +21,13 @@ def dense_from_long(long_df: DataFrame, group_cols, value_col: str, out_col: str
                     width: int = FEATURE_WIDTH, fill: float = 0.0) -> DataFrame:
     """Collapse (group, bucket, value) rows into one dense array per group.
 
-    Each group is completed to all ``width`` buckets (an explode of the
-    bucket range, not a join with a bucket table), then its entries are
-    collected and sorted by bucket: no per-coordinate lookups.
+    Only the buckets that a group has are shuffled and sorted; the others are
+    filled in afterwards, in the group's own row.
     """
     group_cols = list(group_cols)
-    grid = (long_df.select(*group_cols).distinct()
-            .select(*group_cols, F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("bucket")))
-    vals = long_df.select(*group_cols, F.col("bucket").cast("int").alias("bucket"), F.col(value_col).alias("_v"))
-    entries = F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("_v", F.lit(fill)).alias("_v"))))
-    return (grid.join(vals, [*group_cols, "bucket"], "left")
-            .groupBy(*group_cols).agg(entries.alias("_e"))
-            .select(*group_cols, F.transform("_e", lambda e: e["_v"]).alias(out_col)))
+    entry = F.struct(F.col("bucket").cast("int").alias("bucket"), F.coalesce(F.col(value_col).cast("double"), F.lit(fill)).alias("_v"))
+    return (long_df.groupBy(*group_cols).agg(F.sort_array(F.collect_list(entry)).alias("_e"))
+            .select(*group_cols, dense(F.col("_e.bucket"), F.col("_e._v"), width, fill).alias(out_col)))
 
 
 def theta_from_sums(sums, alpha: float = ALPHA, width: int = FEATURE_WIDTH):
