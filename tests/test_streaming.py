@@ -44,9 +44,9 @@ def test_stream_scores_independent_of_triggers_and_restart(spark, small_dir, tmp
     out_one = str(tmp_path / "out_one")
     out_many = str(tmp_path / "out_many")
     a = _rounded(feed_stream.stream_batch_scores(spark, str(one), out_dir=out_one))
-    b = _rounded(feed_stream.stream_batch_scores(spark, str(many), out_dir=out_many))
+    b = _rounded(feed_stream.stream_batch_scores(spark, str(many), out_dir=out_many, max_files_per_trigger=1))
     assert a and a == b
-    again = _rounded(feed_stream.stream_batch_scores(spark, str(many), out_dir=out_many))
+    again = _rounded(feed_stream.stream_batch_scores(spark, str(many), out_dir=out_many, max_files_per_trigger=1))
     assert again == b
     # The same numbers from the table form of the feed.
     bound = feed_jobs._bound(spark, small_dir)
@@ -59,7 +59,7 @@ def test_ingest_stream_matches_table(spark, small_dir, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
     _split_copy(small_dir, src, "feed_lines", "line_id", 2)
-    got = _rounded(feed_stream.ingest_feed_records(spark, str(src), out_dir=str(tmp_path / "out")))
+    got = _rounded(feed_stream.ingest_feed_records(spark, str(src), out_dir=str(tmp_path / "out"), max_files_per_trigger=1))
     assert got == _rounded(feed_jobs.ingested_records(spark, small_dir))
     pieces = _rounded(feed_stream.stream_pieces(spark, str(src), out_dir=str(tmp_path / "pieces")))
     assert pieces == _rounded(feed.read_feed_lines(spark.read.parquet(os.path.join(small_dir, "feed_lines.parquet")))
@@ -74,9 +74,21 @@ def test_cumulative_scores_do_not_depend_on_files(spark, small_dir, tmp_path):
     posts.repartition(4, "row_id").write.parquet(str(src / "tweet_posts.parquet"))
     spark.read.parquet(os.path.join(small_dir, "stop_words.parquet")).write.parquet(str(src / "stop_words.parquet"))
     out = str(tmp_path / "parts")
-    assert _rounded(carry.cumulative_naive_bayes_stream(spark, str(src), out_dir=out)) == whole
+    assert _rounded(carry.cumulative_naive_bayes_stream(spark, str(src), out_dir=out, max_files_per_trigger=1)) == whole
     # A restart finds nothing new and changes nothing.
-    assert _rounded(carry.cumulative_naive_bayes_stream(spark, str(src), out_dir=out)) == whole
+    assert _rounded(carry.cumulative_naive_bayes_stream(spark, str(src), out_dir=out, max_files_per_trigger=1)) == whole
+
+
+def test_files_that_wait_share_a_trigger(spark, small_dir, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    _copy(small_dir, src, "stop_words")
+    for name, key in (("tweet_posts", "row_id"), ("feed_lines", "line_id")):
+        _split_copy(small_dir, src, name, key, 4)
+    for job, table in ((carry.cumulative_naive_bayes_stream, "posts"), (carry.carried_kmeans_stream, "posts"),
+                       (feed_stream.stream_batch_scores, "ingested")):
+        job(spark, str(src), out_dir=str(tmp_path / job.__name__))
+        assert os.listdir(tmp_path / job.__name__ / table) == ["epoch=0"]
 
 
 def test_cumulative_first_batch_equals_fresh_model(spark, small_dir, tmp_path):

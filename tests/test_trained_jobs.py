@@ -227,14 +227,14 @@ def test_sentiment_trend(spark, mid_dir, con, posts, table_dir):
     late = f"{table_dir}/score_requests-2.parquet"
     held_back = pq.read_table(late)
     pq.write_table(held_back.slice(0, 0), late)
-    trend.live_sentiment_trend(spark, table_dir, f"{table_dir}/out")
+    trend.live_sentiment_trend(spark, table_dir, f"{table_dir}/out", max_files_per_trigger=1)
     # More requests of the same hours arrive after a stop.
     pq.write_table(held_back, f"{table_dir}/score_requests-3.parquet")
-    found = trend.live_sentiment_trend(spark, table_dir, f"{table_dir}/out")
+    found = trend.live_sentiment_trend(spark, table_dir, f"{table_dir}/out", max_files_per_trigger=1)
     found = {int(r[0]): tuple(r)[1:3] for r in found.withColumn("hour", found["hour"].cast("long")).collect()}
     assert found == {h: (len(p), sum(p)) for h, p in hours.items()}
     # Nothing new: nothing changes.
-    again = trend.live_sentiment_trend(spark, table_dir, f"{table_dir}/out").collect()
+    again = trend.live_sentiment_trend(spark, table_dir, f"{table_dir}/out", max_files_per_trigger=1).collect()
     assert sum(r["n_requests"] for r in again) == sum(map(len, hours.values()))
 
 
@@ -248,7 +248,7 @@ def test_hashtags(spark, mid_dir, table_dir):
     expected = sorted((day, tag, len(uses), len({a for _, a, _ in uses}), sum(y == 4 for _, _, y in uses)) for (day, tag), uses in tags.items())
     copy_in_parts(mid_dir, table_dir, "tweet_posts", 2, "author")
     for _ in range(2):
-        found = trend.hashtag_sentiment(spark, table_dir, f"{table_dir}/out").collect()
+        found = trend.hashtag_sentiment(spark, table_dir, f"{table_dir}/out", max_files_per_trigger=1).collect()
         assert sorted(tuple(r)[:5] for r in found) == expected
 
 
@@ -293,7 +293,7 @@ def test_carried_clusters(spark, small_dir, table_dir):
     pq.write_table(pq.read_table(os.path.join(small_dir, "stop_words.parquet")), f"{table_dir}/stop_words.parquet")
     copy_in_parts(small_dir, table_dir, "tweet_posts", 3, "batch_id")
     for _ in range(2):  # a restart finds nothing new
-        check(carry.carried_kmeans_stream(spark, table_dir, f"{table_dir}/parts"))
+        check(carry.carried_kmeans_stream(spark, table_dir, f"{table_dir}/parts", max_files_per_trigger=1))
 
 
 def test_replayed_triggers_change_nothing(spark, small_dir, table_dir):
@@ -332,7 +332,8 @@ def test_received_lines(spark, small_dir, table_dir):
     pq.write_table(pq.read_table(os.path.join(small_dir, "stop_words.parquet")), f"{table_dir}/stop_words.parquet")
     copy_in_parts(small_dir, table_dir, "feed_lines", 3, "line_id")
     for _ in range(2):
-        assert rounded(received.received_line_scores(spark, table_dir, out_dir=f"{table_dir}/out", max_files_per_trigger=2)) == whole
+        lines = feed_stream.feed_line_stream(spark, table_dir, max_files_per_trigger=1)
+        assert rounded(received.received_line_scores(spark, table_dir, lines, f"{table_dir}/out", max_files_per_trigger=2)) == whole
     lines = spark.read.parquet(os.path.join(small_dir, "feed_lines.parquet"))
     seconds = lines.selectExpr("line_id", "unix_seconds(received_at) AS batch_id").distinct()
     records = feed_jobs.bind_records(spark, small_dir).where("reason IS NULL").drop("batch_id").join(seconds, "line_id")
