@@ -141,6 +141,23 @@ def test_each_batch_gets_its_own_mllib_model(spark):
         assert sorted(tuple(r) for r in found.collect()) == [(7, 48, 12, 1.0), (10, 48, 12, 1.0)]
 
 
+def test_trees_of_all_batches_grow_together(spark):
+    """Posts made up for the test, whose label only two buckets together tell."""
+    def jobs(n_batches, kind):
+        rows = [(b, i, i % 5 > 0, float(i // 5 % 4 == 3), [k for k in (0, 1) if i // 5 % 4 >> k & 1]) for b in range(n_batches) for i in range(80)]
+        frame = spark.createDataFrame([(*r[:4], Vectors.sparse(4, r[4], [1.0] * len(r[4]))) for r in rows], S.StructType().add("batch_id", "long").add(
+            "row_id", "long").add("is_train", "boolean").add("y", "double").add("features", VectorUDT()))
+        spark.sparkContext.setJobGroup(f"{kind} {n_batches}", "")
+        found = per_batch_accuracy(frame, kind).collect()
+        if kind == "tree":
+            assert sorted(tuple(r) for r in found) == [(b, 64, 16, 1.0) for b in range(n_batches)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{kind} {n_batches}"))
+
+    for kind in ("tree", "forest"):
+        assert jobs(12, kind) < jobs(2, kind) + 12
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_counting_jobs_shuffle_no_text(spark, small_dir):
     for job in (text_jobs.batch_inventory, text_jobs.split_train_test, text_jobs.index_labels, text_jobs.late_post_report):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
