@@ -4,8 +4,9 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
 
-from sentiflow.plans import classify, experiments, feed_jobs, reports, saved, table_jobs, text_jobs
+from sentiflow.plans import classify, experiments, feed_jobs, mllib_jobs, reports, saved, table_jobs, text_jobs
 from sentiflow.operators import models as M
+from sentiflow.operators.logistic import predict_by_logistic_regression
 from sentiflow.plans.mllib_jobs import per_batch_accuracy
 from sentiflow.sources.tables import SCHEMAS
 
@@ -141,6 +142,31 @@ def test_each_batch_gets_its_own_mllib_model(spark):
         assert sorted(tuple(r) for r in found.collect()) == [(7, 48, 12, 1.0), (10, 48, 12, 1.0)]
 
 
+def test_logistic_regressions_of_all_batches_are_fitted_together(spark, small_dir, monkeypatch):
+    data = mllib_jobs.raw_count_vectors(spark, small_dir).where("batch_id % 2 = 0")
+
+    def jobs(batches, group):
+        spark.sparkContext.setJobGroup(group, "")
+        found = per_batch_accuracy(batches.select("*"), "logistic").collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), found
+
+    copies = data.crossJoin(spark.range(10)).withColumn("batch_id", F.col("batch_id") * 10 + F.col("id")).drop("id")
+    (few, found), (many, of_copies) = jobs(data, "few"), jobs(copies, "many")
+    assert len(of_copies) == 10 * len(found) > 0 and many < few + 5
+    assert {(r.batch_id // 10, *r[1:]) for r in of_copies} == {tuple(r) for r in found}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_large_batches_get_a_like_logistic_regression(spark):
+    """Posts made up for the test: two buckets speak for a label, but not always."""
+    rows = [(b, i, i % 5 > 0, float((i * 7919 % 7 < 5) == (i % 2 == 0)), Vectors.sparse(4, [i % 2], [1.0 + i % 3])) for b in (1, 2) for i in range(400 * b)]
+    frame = spark.createDataFrame(rows, S.StructType().add("batch_id", "long").add("row_id", "long").add("is_train", "boolean").add(
+        "y", "double").add("features", VectorUDT()))
+    sizes = mllib_jobs.split_sizes(frame)
+    counts = lambda bound: sorted(map(tuple, predict_by_logistic_regression(frame, sizes, bound).groupBy("batch_id", "y", "prediction").count().collect()))
+    assert counts(10**6) == counts(500) == counts(0) and len(counts(500)) > 4
+
+
 def test_trees_of_all_batches_grow_together(spark):
     """Posts made up for the test, whose label only two buckets together tell."""
     def jobs(n_batches, kind):
