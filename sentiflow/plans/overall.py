@@ -25,7 +25,8 @@ def train_overall_model(spark: SparkSession, data_dir: str, path: str, run_id: i
     """Fit naive Bayes on all valid posts as a single batch, save it with its IDF in ``path`` and read it back."""
     posts = valid_posts(read_table(spark, data_dir, "tweet_posts")).withColumns({"batch_id": F.lit(0).cast("long"), "is_train": F.lit(True)})
     counts = stored(feat.term_count_rows(posts, english_stop_words(spark, data_dir)).drop("text"))
-    idf = feat.idf_vectors(counts, KEYS)
+    # One row, and all posts have its key: a join by key would gather them in one task.
+    idf = F.broadcast(feat.idf_vectors(counts, KEYS))
     model = nb.fit_naive_bayes(feat.apply_idf(counts, idf, KEYS), KEYS)
     rows = naive_bayes_rows(model, KEYS).unionByName(M.idf_row(idf, KEYS))
     M.save_models(rows.withColumn("run_id", F.lit(run_id).cast("long")), path)
