@@ -167,6 +167,14 @@ def test_large_batches_get_a_like_logistic_regression(spark):
     assert counts(10**6) == counts(500) == counts(0) and len(counts(500)) > 4
 
 
+def test_logistic_regression_of_real_posts_is_that_of_mllib(spark, small_dir):
+    # Few posts and many terms: the labels can be told apart, and only the same steps lead to the same weights.
+    data = mllib_jobs.raw_count_vectors(spark, small_dir).where("batch_id < 4").cache()
+    sizes = mllib_jobs.split_sizes(data)
+    counts = lambda bound: sorted(map(tuple, predict_by_logistic_regression(data, sizes, bound).groupBy("batch_id", "y", "prediction").count().collect()))
+    assert counts(10**6) == counts(0) != []
+
+
 def test_trees_of_all_batches_grow_together(spark):
     """Posts made up for the test, whose label only two buckets together tell."""
     def jobs(n_batches, kind):
