@@ -4,11 +4,11 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
 
-from sentiflow.plans import classify, experiments, feed_jobs, mllib_jobs, reports, saved, table_jobs, text_jobs
+from sentiflow.plans import classify, experiments, feed_jobs, mllib_jobs, overall, reports, saved, table_jobs, text_jobs
 from sentiflow.operators import models as M
 from sentiflow.operators.logistic import predict_by_logistic_regression
 from sentiflow.plans.mllib_jobs import per_batch_accuracy
-from sentiflow.sources.tables import SCHEMAS
+from sentiflow.sources.tables import SCHEMAS, read_table
 
 
 def test_valid_posts_unique_and_labelled(spark, small_dir):
@@ -167,6 +167,22 @@ def test_large_batches_get_a_like_logistic_regression(spark):
     assert counts(10**6) == counts(500) == counts(0) and len(counts(500)) > 4
 
 
+def test_posts_of_one_batch_do_not_meet_in_one_task(spark, small_dir, table_dir, monkeypatch):
+    # With this setting no table counts as small, as is the case with much larger ones.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    fitted = []
+    fit = overall.nb.fit_naive_bayes
+    monkeypatch.setattr(overall.nb, "fit_naive_bayes", lambda feats, keys: fitted.append(feats) or fit(feats, keys))
+    overall.train_overall_model(spark, small_dir, table_dir)
+    fitted.append(saved.request_features(read_table(spark, small_dir, "score_requests"), []))
+    for feats in fitted:
+        plan = feats._jdf.queryExecution().executedPlan().toString()
+        last_join = next(line for line in plan.split("\n") if "Join" in line)  # of the posts with their IDF
+        assert "Broadcast" in last_join
+    spark.conf.unset(threshold)
+
+
 def test_logistic_regression_of_real_posts_is_that_of_mllib(spark, small_dir):
     # Few posts and many terms: the labels can be told apart, and only the same steps lead to the same weights.
     data = mllib_jobs.raw_count_vectors(spark, small_dir).where("batch_id < 4").cache()
