@@ -4,6 +4,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
 
+from sentiflow.operators import rebatch
 from sentiflow.plans import classify, experiments, feed_jobs, mllib_jobs, overall, reports, saved, table_jobs, text_jobs
 from sentiflow.operators import models as M
 from sentiflow.operators.logistic import predict_by_logistic_regression
@@ -247,3 +248,14 @@ def test_experiments_score_like_tables_in_their_batches(spark, small_dir, table_
         write(folder, lambda i: ids.index(i) // size, words if removal in (True, None) else words.limit(0))
         expected = classify.table_scores(spark, folder).select("batch_id", "model", "n_train", "n_test", "accuracy", "f1_swapped", "precision_swapped")
         assert sorted(tuple(r)[1:] for r in found if r["run_id"] == run_id) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_experiments_move_each_post_once_for_all_batch_sizes(spark, small_dir):
+    """Batches scored inside tasks, also those that reach into the next block, score as when trained across tasks."""
+    counts = experiments.experiment_counts(spark, small_dir).where("rank <= 700").cache()
+    settings = spark.createDataFrame([(1, 7, True), (2, 30, False), (3, 45, True), (4, 100, True), (5, 100, False)],
+                                     "run_id bigint, batch_size int, removal boolean")
+    assert rebatch.in_blocks(counts, 100).count() == counts.count() + 2 * 99
+    in_tasks = experiments.setting_scores(counts, settings).collect()
+    for limit in (0, 50):
+        assert sorted(in_tasks) == sorted(experiments.setting_scores(counts, settings, task_batch=limit).collect())
