@@ -10,6 +10,8 @@ one plan fits every batch of a table at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,18 +112,24 @@ def apply_idf(df: DataFrame, idf: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
 
 
 def dense(idx="idx", val="val", width: int = FEATURE_WIDTH, fill: float = 0.0) -> Column:
-    """Dense ARRAY<DOUBLE> of ``width`` from sparse arrays of rising indices and their values.
+    """Dense ARRAY<DOUBLE> of ``width`` from sparse arrays of rising indices and their values; ``fill`` elsewhere."""
+    return _between(idx, val, lambda start, n: F.array_repeat(F.lit(fill), n), width)
 
-    Each value is put behind as many zeros (or ``fill``) as lie between its index and the one before.
-    """
+
+def dense_over(base: Column, idx="idx", val="val", width: int = FEATURE_WIDTH) -> Column:
+    """``base``, an array of ``width``, with the values of sparse arrays in place of its own."""
+    return _between(idx, val, lambda start, n: F.slice(base, start + 1, n), width)
+
+
+def _between(idx, val, gap: Callable[[Column, Column], Column], width: int) -> Column:
+    """Each value is put behind the ``gap`` (its start and length) between its index and the one before."""
     i = F.col(idx) if isinstance(idx, str) else idx
     v = F.col(val) if isinstance(val, str) else val
-    zeros = lambda n: F.array_repeat(F.lit(fill), n)
     before = F.concat(F.array(F.lit(-1)), i)  # one longer; the last has no value
     runs = F.zip_with(F.zip_with(i, v, lambda at, value: F.struct(at.alias("at"), value.alias("value"))), F.slice(before, 1, F.size(i)),
-                      lambda e, last: F.concat(zeros(e["at"] - last - 1), F.array(e["value"])))
-    rest = zeros(width - 1 - F.element_at(before, -1))
-    return F.concat(F.flatten(runs), rest)
+                      lambda e, last: F.concat(gap(last + 1, e["at"] - last - 1), F.array(e["value"])))
+    last = F.element_at(before, -1)
+    return F.concat(F.flatten(runs), gap(last + 1, width - 1 - last))
 
 
 def index_labels(posts: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
@@ -149,12 +157,10 @@ def minmax_scaled(df: DataFrame, keys=DEFAULT_KEYS, width: int = FEATURE_WIDTH)
     from sentiflow.operators.naive_bayes import dense_from_long
     per_batch = (dense_from_long(stats, keys, "mn", "_mn", width)
                  .join(dense_from_long(stats, keys, "mx", "_mx", width), list(keys)))
-    xs = dense("idx", "tf", width)
-
-    def scale(x, j):
-        mn = F.get(F.col("_mn"), j)
-        mx = F.get(F.col("_mx"), j)
-        return F.when(mx == mn, F.lit(0.5)).otherwise((x - mn) / (mx - mn))
-
-    return (df.join(per_batch, list(keys), "left")
-            .select("row_id", *keys, F.transform(xs, scale).alias("scaled")))
+    # Most buckets of a post are unused, and what they scale to is worked out once per batch.
+    scaled = lambda x, mn, mx: F.when(mx == mn, F.lit(0.5)).otherwise((x - mn) / (mx - mn))
+    per_batch = per_batch.withColumn("_unused", F.zip_with("_mn", "_mx", lambda mn, mx: scaled(F.lit(0.0), mn, mx)))
+    used = F.zip_with("idx", "tf", lambda j, x: scaled(x, F.get(F.col("_mn"), j), F.get(F.col("_mx"), j)))
+    # A batch without any terms has no minimum and maximum; all its buckets are constant.
+    unused = F.coalesce("_unused", F.array_repeat(F.lit(0.5), width))
+    return df.join(per_batch, list(keys), "left").select("row_id", *keys, dense_over(unused, "idx", used, width).alias("scaled"))

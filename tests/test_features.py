@@ -39,6 +39,12 @@ def test_minmax_example(spark):
     assert got == {1: [1.0, 0.0, 0.5], 2: [0.5, 0.0, 0.5], 3: [0.0, 1.0, 0.5]}
 
 
+def test_minmax_of_a_batch_without_terms_is_constant(spark):
+    no_terms = spark.createDataFrame([(4, 1, [], [])], "row_id long, batch_id long, idx array<int>, tf array<double>")
+    got = {r.row_id: r.scaled for r in feat.minmax_scaled(_width3(spark).unionByName(no_terms), width=3).collect()}
+    assert got == {1: [1.0, 0.0, 0.5], 2: [0.5, 0.0, 0.5], 3: [0.0, 1.0, 0.5], 4: [0.5, 0.5, 0.5]}
+
+
 def test_index_labels_ties_and_order(spark):
     rows = [(0, 4), (0, 4), (0, 0), (1, 0), (1, 4), (2, 4)]
     df = spark.createDataFrame(rows, "batch_id long, label int")
