@@ -43,7 +43,7 @@ def next_batch_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     feats = feat.apply_idf(counts, idf)
     rows = (naive_bayes_rows(nb.fit_naive_bayes(feats)).unionByName(linear_rows(lin.fit_linear(feats)))
             .unionByName(M.idf_row(idf, ["batch_id"])))
-    M.save_models(rows.withColumn("run_id", F.lit(run_id).cast("long")), f"{out_dir}/models")
+    M.save_run(rows.withColumn("run_id", F.lit(run_id).cast("long")), f"{out_dir}/models")
 
     batches = counts.groupBy("batch_id").agg(F.max("is_train").alias("trains"))
     pairs = last_before(batches, "batch_id", "trains", "model_batch_id").where("model_batch_id IS NOT NULL")

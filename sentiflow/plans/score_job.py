@@ -59,7 +59,7 @@ def train_score_save(feats: DataFrame, out_dir: str, run_id: int = 0) -> DataFra
     spark = feats.sparkSession
 
     def save(rows: DataFrame) -> DataFrame:
-        M.save_models(rows.withColumn("run_id", F.lit(run_id).cast("long")), f"{out_dir}/models")
+        M.save_run(rows.withColumn("run_id", F.lit(run_id).cast("long")), f"{out_dir}/models")
         return M.read_models(spark, f"{out_dir}/models").where(F.col("run_id") == run_id)
 
     return save_scores(train_and_score(feats, save), out_dir)

@@ -1,5 +1,7 @@
 """Invariants of the jobs over the smallest given tables."""
 
+import os
+
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
@@ -259,3 +261,9 @@ def test_experiments_move_each_post_once_for_all_batch_sizes(spark, small_dir):
     in_tasks = experiments.setting_scores(counts, settings).collect()
     for limit in (0, 50):
         assert sorted(in_tasks) == sorted(experiments.setting_scores(counts, settings, task_batch=limit).collect())
+
+
+def test_models_of_many_batches_share_a_folder(spark, small_dir, table_dir):
+    table_jobs.table_batch_scores(spark, small_dir, table_dir)
+    assert M.read_models(spark, f"{table_dir}/models").select("batch_id").distinct().count() > 1
+    assert [name for name in os.listdir(f"{table_dir}/models/run_id=0") if "=" in name] == ["part=0"]
