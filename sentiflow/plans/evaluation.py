@@ -20,6 +20,7 @@ from sentiflow.operators import linear as lin
 from sentiflow.operators import models as M
 from sentiflow.operators import naive_bayes as nb
 from sentiflow.operators.asof import last_before
+from sentiflow.operators.fold_scores import fold_scores
 from sentiflow.operators.metrics import confusion_counts, scores_from_counts
 from sentiflow.operators.posts import key_hash, valid_posts
 from sentiflow.plans.pipeline import (MODEL_ORDER, all_predictions, english_stop_words, features_for, labelled_posts, linear_rows,
@@ -74,8 +75,8 @@ def cross_validated(posts: DataFrame, stop_words: list[str], widths: tuple[int,
                     smoothings: tuple[float, ...] = (nb.ALPHA,), keep: tuple[str, ...] = ()) -> DataFrame:
     """row_id, label, width, smoothing, score_0, score_4 of posts, by models that never saw the post's fold.
 
-    A post without a model gives no row; the score of a class that the model
-    lacks is null.  ``keep`` names further columns of ``posts`` to return.
+    The score of a class that the model lacks is null, as are both without a
+    model.  ``keep`` names further columns of ``posts`` to return.
     """
     # All widths take their buckets from one pass over the text.
     terms = feat.with_terms(posts.withColumn("fold", fold()), stop_words)
@@ -109,9 +110,7 @@ def cross_validated(posts: DataFrame, stop_words: list[str], widths: tuple[int,
         models += [model.select("width", "fold", "label", "prior", F.lit(a).alias("smoothing"),
                                 nb.theta_from_sums(F.col("sums"), a, width).alias("theta")) for a in smoothings]
     idf, model = stored(_union(idfs)), stored(_union(models))
-    feats = feat.apply_idf(counts, idf, ["width", "fold"]).withColumn("smoothing", F.explode(F.array(*map(F.lit, smoothings))))
-    return nb.class_scores(feats, model, ["width", "fold", "smoothing"]).select(
-        "row_id", "label", *keep, "width", "smoothing", "score_0", "score_4")
+    return fold_scores(counts, idf, model, smoothings, ("row_id", "label", *keep, "width"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -122,9 +121,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _right() -> Column:
-    """Whether the higher score is the label's; ties go to 0, and a lone class wins."""
+    """Whether the higher score is the label's; ties go to 0, and a lone class wins.  Without scores nothing is right."""
     says_4 = F.col("score_0").isNull() | (F.col("score_4") > F.col("score_0"))
-    return F.coalesce(says_4, F.lit(False)) == (F.col("label") == 4)
+    scored = F.col("score_0").isNotNull() | F.col("score_4").isNotNull()
+    return scored & (F.coalesce(says_4, F.lit(False)) == (F.col("label") == 4))
 
 
 def tune_naive_bayes(spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (256, 512, 1024),
@@ -136,13 +136,10 @@ def tune_naive_bayes(spark: SparkSession, data_dir: str, widths: tuple[int, ...]
     """
     posts = valid_posts(read_table(spark, data_dir, "tweet_posts"))
     scores = cross_validated(posts, english_stop_words(spark, data_dir), widths, smoothings)
-    hits = scores.groupBy("width", "smoothing").agg(F.count_if(_right()).alias("hits"))
-    n_posts = posts.select("row_id").agg(F.count("*").alias("n_posts")).where("n_posts > 0")
-    settings = spark.createDataFrame([(w, float(a)) for w in widths for a in smoothings], "width int, smoothing double")
+    found = scores.groupBy("width", "smoothing").agg(F.count("*").alias("n_posts"), F.count_if(_right()).alias("hits"))
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("accuracy"), "width", "smoothing"))
-    return (settings.join(F.broadcast(n_posts)).join(hits, ["width", "smoothing"], "left")
-            .select("width", "smoothing", "n_posts", (F.coalesce("hits", F.lit(0)) / F.col("n_posts")).alias("accuracy"))
-            .withColumn("is_best", rank == 1))
+    return found.select("width", "smoothing", "n_posts", (F.col("hits") / F.col("n_posts")).alias("accuracy")).withColumn(
+        "is_best", rank == 1)
 
 
 def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from sentiflow.operators import linear as lin
 from sentiflow.operators import naive_bayes as nb
 from sentiflow.operators.metrics import round_score, scores_from_counts
 from sentiflow.operators.posts import is_train, key_hash
+from sentiflow.plans import evaluation
 
 
 def _rows(spark, rows, width_note=""):
@@ -139,3 +140,13 @@ def test_split_is_independent_of_partitioning(spark, n):
     df = spark.range(0, 500).withColumnRenamed("id", "row_id").repartition(n)
     train = df.where(is_train()).count()
     assert 300 < train < 480
+
+
+def test_cross_validated_posts_are_scored_where_they_are(spark):
+    posts = spark.createDataFrame([(i, 4 * (i % 2), f"word{i % 3} and more") for i in range(60)], "row_id long, label int, text string")
+    scores = evaluation.cross_validated(posts, [], (8, 16), (0.1, 1.0))
+    assert "Join" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.count() == scores.dropna().count() == 60 * 4
+    # A single post is in no other fold, so there is no model for it.
+    alone = evaluation.cross_validated(posts.limit(1), [], (8,)).collect()
+    assert [(r.score_0, r.score_4) for r in alone] == [(None, None)]
