@@ -165,7 +165,7 @@ def seen_text_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.array_join(F.transform(words, lambda t: F.concat(F.length(t), F.lit(":"), t)), ""), 256)
     posts = posts.withColumn("words", digest)
     scores = cross_validated(posts, english_stop_words(spark, data_dir), keep=("words",))
-    judged = posts.select("row_id", "words", fold().alias("fold")).join(scores.select("row_id", _right().alias("hit")), "row_id", "left")
+    judged = scores.select("words", fold().alias("fold"), _right().alias("hit"))
     # Counts per words and fold come first, so that words of very many posts meet in a few rows.
     counts = stored(judged.groupBy("words", "fold").agg(F.count("*").alias("n"), F.count_if("hit").alias("hits")))
     elsewhere = counts.groupBy("words").agg((F.count("*") > 1).alias("seen"))
