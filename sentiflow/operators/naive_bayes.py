@@ -85,20 +85,13 @@ def log_score(label: int):
     return F.col(f"lp{label}") + dot_sparse(F.col(f"lt{label}"))
 
 
-def class_scores(rows: DataFrame, model: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
-    """Add ``score_0`` and ``score_4``, the log scores of both classes; null for a class that the model lacks.
-
-    Only batches with a model are scored (inner join on the per-batch model row).
-    """
-    return (rows.join(wide_model(model, keys), list(keys))
-            .withColumns({"score_0": log_score(0), "score_4": log_score(4)}).drop(*MODEL_PARTS))
-
-
-def predict_naive_bayes(rows: DataFrame, model: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+def predict_naive_bayes(rows: DataFrame, model: DataFrame, keys=DEFAULT_KEYS, few_models: bool = False) -> DataFrame:
     """Add ``prediction``: the class with the higher log score; ties go to 0, and a lone class wins.
 
-    Only batches with a model are scored, and each score is computed once.
+    Only batches with a model are scored, and each score is computed once.  A
+    ``few_models`` are sent to all rows, so that those of one batch need not meet in one task.
     """
     pred = (F.when(F.col("lt4").isNull(), F.lit(0)).when(F.col("lt0").isNull(), F.lit(4))
             .when(log_score(4) > log_score(0), F.lit(4)).otherwise(F.lit(0)))
-    return rows.join(wide_model(model, keys), list(keys)).withColumn("prediction", pred).drop(*MODEL_PARTS)
+    wide = wide_model(model, keys)
+    return rows.join(F.broadcast(wide) if few_models else wide, list(keys)).withColumn("prediction", pred).drop(*MODEL_PARTS)

@@ -28,8 +28,10 @@ def predicted_requests(requests: DataFrame, saved: DataFrame, stops: list[str])
     """request_id, received_at, prediction of all texts with at least one character, by the saved model and IDF."""
     texts = requests.where(F.length("text") > 0).withColumn("batch_id", F.lit(0).cast("long"))
     counts = feat.term_count_rows(texts, stops).drop("text")
-    feats = feat.apply_idf(counts, M.idf_from_rows(saved, KEYS), KEYS)
-    return nb.predict_naive_bayes(feats, M.nb_from_rows(saved, KEYS), KEYS).select("request_id", "received_at", "prediction")
+    # One model, and all requests have its key: joins by key would gather them in one task.
+    feats = feat.apply_idf(counts, F.broadcast(M.idf_from_rows(saved, KEYS)), KEYS)
+    predicted = nb.predict_naive_bayes(feats, M.nb_from_rows(saved, KEYS), KEYS, few_models=True)
+    return predicted.select("request_id", "received_at", "prediction")
 
 
 def hour_of(time: str) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import many_models
 from sentiflow.operators import models as M
-from sentiflow.plans import saved
+from sentiflow.plans import overall, saved
 from sentiflow.sources.tables import read_table
-from sentiflow.streaming import requests
+from sentiflow.streaming import requests, trend
 
 
 def test_groups_of_requests_and_runs_are_small_and_change_nothing(spark, small_dir, monkeypatch):
@@ -28,3 +28,14 @@ def test_requests_delivered_again_are_scored_once(spark, small_dir, table_dir):
     found = spark.read.parquet(f"{table_dir}/predictions")
     assert found.count() == found.select("request_id", "run_id", "model").distinct().count() > 0
     assert found.where("epoch > 0").isEmpty()
+
+
+def test_requests_are_predicted_where_they_are(spark, small_dir, table_dir):
+    model = overall.train_overall_model(spark, small_dir, table_dir)
+    # With this setting no table counts as small, as is the case with much larger ones.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    plan = trend.predicted_requests(read_table(spark, small_dir, "score_requests"), model, [])._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset(threshold)
+    joins = [line for line in plan.split("\n") if "Join" in line]
+    assert len(joins) == 2 and all("Broadcast" in line for line in joins)
